@@ -8,9 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from lodgeflow import schemas as S
-from lodgeflow.operators import cleaning, reports
-from lodgeflow.sources.tables import read_snapshot_rows, read_table
+from lodgeflow.functions.tokens import DEFAULT_SECRET, keyed_token
+from lodgeflow.operators import cleaning, graph, history, integrity, profile, reports
+from lodgeflow.sources.tables import read_snapshot_rows, read_stored, read_table
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
@@ -99,3 +104,120 @@ def commercial_host_share(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_host_concentration(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_host_concentration(_fact(spark, root))
+
+
+# Per-snapshot history from the cleaned files ------------------------------
+
+def _eff(spark: SparkSession, root: str) -> DataFrame:
+    return history.effective_rows(_clean(spark, root))
+
+
+def host_concentration_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return history.host_concentration_by_snapshot(_eff(spark, root))
+
+
+def weighted_rating_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return history.weighted_rating_by_snapshot(_eff(spark, root))
+
+
+def top_neighbourhoods_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return history.top_neighbourhoods_by_snapshot(_eff(spark, root))
+
+
+def stay_period_mix_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return history.stay_period_mix_by_snapshot(_eff(spark, root))
+
+
+def short_term_share_trend(spark: SparkSession, root: str) -> DataFrame:
+    return history.short_term_share_trend(_eff(spark, root))
+
+
+def neighbourhood_listing_growth(spark: SparkSession, root: str) -> DataFrame:
+    return history.neighbourhood_listing_growth(_eff(spark, root))
+
+
+def new_and_dropped_listings(spark: SparkSession, root: str) -> DataFrame:
+    return history.new_and_dropped_listings(_eff(spark, root), read_table(spark, root, S.STAGED))
+
+
+def snapshot_diff(spark: SparkSession, root: str, d: dt.date | None = None) -> DataFrame:
+    """Changes per listing between snapshot ``d`` (default the latest) and the one before it."""
+    dates = history.snapshot_dates(read_snapshot_rows(spark, root))
+    if d is None:
+        d = dates[-1]
+    earlier = [x for x in dates if x < d]
+    return history.snapshot_diff(_eff(spark, root), d, earlier[-1] if earlier else None)
+
+
+def listings_changed_hands(spark: SparkSession, root: str) -> DataFrame:
+    return history.listings_changed_hands(_eff(spark, root), read_table(spark, root, S.STAGED))
+
+
+def listing_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.listing_version_history(_eff(spark, root))
+
+
+def host_handover_chains(spark: SparkSession, root: str) -> DataFrame:
+    return graph.handover_components(listings_changed_hands(spark, root))
+
+
+# Profiles and audits -------------------------------------------------------
+
+def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.raw_column_profile(read_snapshot_rows(spark, root))
+
+
+def landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    return profile.landing_audit(read_snapshot_rows(spark, root))
+
+
+def pending_neighbourhoods(spark: SparkSession, root: str) -> DataFrame:
+    return profile.pending_neighbourhoods(_clean(spark, root), _dim(spark, root))
+
+
+def stale_staged_listings(spark: SparkSession, root: str) -> DataFrame:
+    return profile.stale_staged_listings(read_table(spark, root, S.STAGED), _clean(spark, root),
+                                         read_snapshot_rows(spark, root))
+
+
+def neighbourhood_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return profile.neighbourhood_name_variants(_clean(spark, root), _dim(spark, root))
+
+
+def approx_distinct_listings_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return profile.approx_distinct_listings_by_snapshot(read_snapshot_rows(spark, root))
+
+
+def approx_frequent_hosts(spark: SparkSession, root: str) -> DataFrame:
+    return profile.frequent_hosts(read_snapshot_rows(spark, root))
+
+
+# Integrity of the stored tables -------------------------------------------
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_unique_keys(read_stored(spark, root))
+
+
+def check_column_rules(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_column_rules(read_stored(spark, root))
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    t = read_stored(spark, root)
+    return integrity.check_references(t[S.FACTS], t[S.PSEUDO_HOSTS], t[S.NEIGHBOURHOODS])
+
+
+def host_map_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = read_stored(spark, root)
+    return integrity.host_map_audit(t[S.STAGED], t[S.REAL_HOSTS], t[S.HOST_TOKENS], t[S.PSEUDO_HOSTS], t[S.FACTS])
+
+
+def fact_staging_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = read_stored(spark, root)
+    return integrity.fact_staging_reconciliation(t[S.STAGED], t[S.FACTS], t[S.NEIGHBOURHOODS], t[S.HOST_TOKENS])
+
+
+def keyed_host_tokens(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+    """Deterministic pseudonyms for every real host, derived from ``secret``."""
+    hosts = read_table(spark, root, S.REAL_HOSTS).where(F.col("host_id").isNotNull()).select("host_id").distinct()
+    return hosts.select("host_id", keyed_token(F.col("host_id"), secret).alias("pseudo_host_id"))

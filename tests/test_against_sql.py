@@ -2,7 +2,7 @@
 
 import pytest
 
-from lodgeflow.operators import cleaning_sql, reports_sql
+from lodgeflow.operators import cleaning_sql, history_sql, integrity_sql, profile_sql, reports_sql
 from lodgeflow.plans import jobs
 from tests.helpers import assert_same, duck, scale_dir
 
@@ -24,6 +24,29 @@ CASES = [
     ("top_hosts", reports_sql.TOP_HOSTS_SQL, True),
     ("multi_neighbourhood_hosts", reports_sql.MULTI_NEIGHBOURHOOD_HOSTS_SQL, False),
     ("commercial_host_share", reports_sql.COMMERCIAL_HOST_SHARE_SQL, False),
+    ("host_concentration_by_snapshot", history_sql.HOST_CONCENTRATION_BY_SNAPSHOT_SQL, False),
+    ("weighted_rating_by_snapshot", history_sql.WEIGHTED_RATING_BY_SNAPSHOT_SQL, False),
+    ("top_neighbourhoods_by_snapshot", history_sql.TOP_NEIGHBOURHOODS_BY_SNAPSHOT_SQL, False),
+    ("stay_period_mix_by_snapshot", history_sql.STAY_PERIOD_MIX_BY_SNAPSHOT_SQL, False),
+    ("short_term_share_trend", history_sql.SHORT_TERM_SHARE_TREND_SQL, False),
+    ("neighbourhood_listing_growth", history_sql.NEIGHBOURHOOD_LISTING_GROWTH_SQL, False),
+    ("new_and_dropped_listings", history_sql.NEW_AND_DROPPED_LISTINGS_SQL, False),
+    ("snapshot_diff", history_sql.SNAPSHOT_DIFF_SQL, False),
+    ("listings_changed_hands", history_sql.LISTINGS_CHANGED_HANDS_SQL, False),
+    ("host_handover_chains", history_sql.HOST_HANDOVER_CHAINS_SQL, False),
+    ("listing_version_history", history_sql.LISTING_VERSION_HISTORY_SQL, False),
+    ("raw_column_profile", profile_sql.RAW_COLUMN_PROFILE_SQL, False),
+    ("landing_audit", profile_sql.LANDING_AUDIT_SQL, False),
+    ("pending_neighbourhoods", profile_sql.PENDING_NEIGHBOURHOODS_SQL, False),
+    ("stale_staged_listings", profile_sql.STALE_STAGED_LISTINGS_SQL, False),
+    ("neighbourhood_name_variants", profile_sql.NEIGHBOURHOOD_NAME_VARIANTS_SQL, False),
+    ("approx_frequent_hosts", profile_sql.APPROX_FREQUENT_HOSTS_SQL, False),
+    ("check_unique_keys", integrity_sql.CHECK_UNIQUE_KEYS_SQL, False),
+    ("check_column_rules", integrity_sql.CHECK_COLUMN_RULES_SQL, False),
+    ("check_references", integrity_sql.CHECK_REFERENCES_SQL, False),
+    ("host_map_audit", integrity_sql.HOST_MAP_AUDIT_SQL, False),
+    ("fact_staging_reconciliation", integrity_sql.FACT_STAGING_RECONCILIATION_SQL, False),
+    ("keyed_host_tokens", integrity_sql.KEYED_HOST_TOKENS_SQL, False),
 ]
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
