@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from lodgeflow import schemas as S
 from lodgeflow.functions.tokens import DEFAULT_SECRET, keyed_token
 from lodgeflow.operators import cleaning, graph, history, integrity, profile, reports
+from lodgeflow.plans import load
+from lodgeflow.plans.store import TableStore
+from lodgeflow.session import work_dir
+from lodgeflow.sources import csv_files, jdbc
 from lodgeflow.sources.tables import read_snapshot_rows, read_stored, read_table
 
 
@@ -221,3 +225,75 @@ def keyed_host_tokens(spark: SparkSession, root: str, secret: str = DEFAULT_SECR
     """Deterministic pseudonyms for every real host, derived from ``secret``."""
     hosts = read_table(spark, root, S.REAL_HOSTS).where(F.col("host_id").isNotNull()).select("host_id").distinct()
     return hosts.select("host_id", keyed_token(F.col("host_id"), secret).alias("pseudo_host_id"))
+
+
+# Loads onto a versioned store ----------------------------------------------
+#
+# These jobs keep their state in a fresh store under the session's shared
+# checkpoint folder, seeded with the stored tables found in ``root``.
+
+def _store(spark: SparkSession, root: str, purpose: str) -> TableStore:
+    store = TableStore(spark, work_dir(spark, purpose))
+    store.seed(root)
+    return store
+
+
+def normalise_listings(spark: SparkSession, root: str, d: dt.date | None = None) -> DataFrame:
+    """Merges snapshot ``d`` (default the earliest) into the six tables; returns the new fact."""
+    raw = read_snapshot_rows(spark, root)
+    store = _store(spark, root, "normalise")
+    v = load.load_snapshot(store, raw, d or load.earliest_snapshot(raw), keep_csv=False, check=False)
+    return store.tables(v)[S.FACTS]
+
+
+def refresh_snapshot(spark: SparkSession, root: str, d: dt.date | None = None) -> DataFrame:
+    """The weekly all-or-nothing load of snapshot ``d`` (default the earliest)."""
+    raw = read_snapshot_rows(spark, root)
+    return load.refresh_snapshot(_store(spark, root, "refresh"), raw, d)
+
+
+def replay_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    """Loads every landed snapshot in date order onto the stored tables; returns the final fact."""
+    store = _store(spark, root, "replay")
+    load.replay_history(store, read_snapshot_rows(spark, root))
+    return store.tables()[S.FACTS]
+
+
+def rollback_last_load(spark: SparkSession, root: str, d: dt.date | None = None) -> DataFrame:
+    """Loads snapshot ``d``, then rolls that load back; returns the fact as republished."""
+    store = _store(spark, root, "rollback")
+    load.refresh_snapshot(store, read_snapshot_rows(spark, root), d)
+    return load.rollback_last_load(store)
+
+
+def top_neighbourhoods_after_each_load(spark: SparkSession, root: str) -> DataFrame:
+    """The top-ten report as it read after each load of a full replay."""
+    store = _store(spark, root, "replay-top")
+    loads = load.replay_history(store, read_snapshot_rows(spark, root))
+    return load.top_after_each_load(store, loads)
+
+
+def weekly_load_and_reports(spark: SparkSession, root: str, d: dt.date | None = None) -> DataFrame:
+    """Loads one snapshot, then writes the four reports from the published tables."""
+    store = _store(spark, root, "weekly")
+    return load.weekly_run(store, read_snapshot_rows(spark, root), f"{store.root}/reports", d)
+
+
+def write_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the four reports of the stored tables as CSV files; returns the top-ten file read back."""
+    out = work_dir(spark, "reports")
+    paths = load.write_reports(read_stored(spark, root), out)
+    return load.read_top_report(spark, paths["top_neighbourhoods"])
+
+
+def write_stage_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Saves every snapshot's clean rows as CSV backups and reads them back typed."""
+    out = work_dir(spark, "stage-csv")
+    csv_files.write_stage_csv(_clean(spark, root), out)
+    return csv_files.read_stage_csv(spark, out)
+
+
+def export_tables_jdbc(spark: SparkSession, root: str, url: str = jdbc.EMBEDDED_URL) -> DataFrame:
+    """Exports the six stored tables over JDBC and reads the fact back from the database."""
+    jdbc.export_tables(read_stored(spark, root), url)
+    return jdbc.read_fact_jdbc(spark, url)
