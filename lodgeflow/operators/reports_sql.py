@@ -27,7 +27,7 @@ FROM t
 ORDER BY avg DESC NULLS FIRST, neighbourhood_id ASC
 """
 
-_SCORES = f"""
+TOP_CTES = f"""
 WITH g AS ({_GROUPS}),
 t AS (SELECT *, CAST(sum(n) OVER () AS BIGINT) AS total_n FROM g),
 w AS (SELECT neighbourhood_id,
@@ -41,13 +41,13 @@ top AS (
   LIMIT 10
 )"""
 
-TOP_NEIGHBOURHOODS_SQL = _SCORES + """
+TOP_NEIGHBOURHOODS_SQL = TOP_CTES + """
 SELECT neighbourhood_name, neighbourhood_id, w1 AS weighted_avg_listing_per_host_per_neighbourhood,
        w2 AS weighted_avg_review_scores_rating_per_neighbourhood
 FROM top ORDER BY w1 DESC NULLS FIRST, w2 DESC NULLS FIRST, neighbourhood_id ASC
 """
 
-STAY_PERIOD_MIX_SQL = _SCORES + f""",
+STAY_PERIOD_MIX_SQL = TOP_CTES + f""",
 cells AS (
   SELECT neighbourhood_id, room_type,
          CASE WHEN minimum_nights < 30 THEN 'short-term' ELSE 'long-term' END AS stay_period,

@@ -42,11 +42,11 @@ def _readable(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def _pending_tokens(store: TableStore, base: Version, d: dt.date | None, old_tokens: DataFrame,
+def persisted_new_tokens(store: TableStore, base: Version, load_tag: str, old_tokens: DataFrame,
                     real_hosts: DataFrame) -> DataFrame:
-    """Tokens for hosts the map lacks, drawn once per (base version, snapshot) and then reused."""
+    """Tokens for hosts the map lacks, drawn once per (base version, load) and then reused."""
     spark = store.spark
-    key = f"base-{base.version:06d}-snapshot-{d.isoformat() if d else 'none'}"
+    key = f"base-{base.version:06d}-{load_tag}"
     tokens_path = store.private_path("pending_tokens", key, "tokens")
     marker = store.private_path("pending_tokens", key, "committed")
     if not _readable(spark, marker):
@@ -65,7 +65,7 @@ def _pending_tokens(store: TableStore, base: Version, d: dt.date | None, old_tok
         F.col("pseudo_host_id").cast("string"), F.col("host_id").cast("bigint"))
 
 
-def _check(tables: dict[str, DataFrame]) -> None:
+def check_before_publish(tables: dict[str, DataFrame]) -> None:
     row = integrity.violation_counts(tables).first()
     bad = {k: v for k, v in row.asDict().items() if v}
     if bad:
@@ -99,7 +99,7 @@ def load_snapshot(store: TableStore, raw: DataFrame, d: dt.date, keep_csv: bool
         clean.unpersist()
     new[S.REAL_HOSTS] = store.write_table(
         number, S.REAL_HOSTS, merge.insert_missing(old[S.REAL_HOSTS], new[S.STAGED], "host_id"))
-    fresh_tokens = _pending_tokens(store, base, d, old[S.HOST_TOKENS], new[S.REAL_HOSTS])
+    fresh_tokens = persisted_new_tokens(store, base, f"snapshot-{d.isoformat()}", old[S.HOST_TOKENS], new[S.REAL_HOSTS])
     new[S.HOST_TOKENS] = store.write_table(number, S.HOST_TOKENS, old[S.HOST_TOKENS].unionByName(fresh_tokens))
     new[S.PSEUDO_HOSTS] = store.write_table(
         number, S.PSEUDO_HOSTS, merge.publish_pseudonyms(old[S.PSEUDO_HOSTS], new[S.HOST_TOKENS]))
@@ -109,7 +109,7 @@ def load_snapshot(store: TableStore, raw: DataFrame, d: dt.date, keep_csv: bool
         number, S.FACTS,
         merge.upsert_partial(old[S.FACTS], new[S.STAGED], new[S.NEIGHBOURHOODS], new[S.HOST_TOKENS]))
     if check:
-        _check(new)
+        check_before_publish(new)
     log.info("publishing version %s for snapshot %s", number, d)
     return store.publish(number, store.new_location(number), base.version, d, "load")
 

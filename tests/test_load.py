@@ -85,7 +85,7 @@ def test_rerun_after_stop_reuses_tokens(spark, raw, scratch_dir):
     store = TableStore(spark, scratch_dir)
     store.init_empty()
     base = store.current()
-    load._pending_tokens(store, base, D1, store.tables()[S.HOST_TOKENS],
+    load.persisted_new_tokens(store, base, f"snapshot-{D1.isoformat()}", store.tables()[S.HOST_TOKENS],
                          spark.createDataFrame([(10,), (11,), (13,)], "host_id long"))
     drawn = {r.host_id: r.pseudo_host_id for r in spark.read.parquet(
         store.private_path("pending_tokens", f"base-000001-snapshot-{D1.isoformat()}", "tokens")).collect()}
