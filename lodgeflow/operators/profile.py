@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from lodgeflow import schemas as S
 from lodgeflow.functions.values import is_missing, is_present
+from lodgeflow.operators.reports import with_broadcast_total
 
 STALE_DAYS = 7
 
@@ -133,9 +134,9 @@ def frequent_hosts(raw: DataFrame, share: float = 0.01) -> DataFrame:
     filter against the one-row total joined back by broadcast.
     """
     present = raw.where(is_present(F.col("host_id"))).select("host_id")
-    counts = present.groupBy("host_id").agg(F.count(F.lit(1)).alias("estimated_rows"))
-    total = counts.agg(F.sum("estimated_rows").alias("present_rows"))
-    return counts.crossJoin(F.broadcast(total)).where(
+    counts = with_broadcast_total(present.groupBy("host_id").agg(F.count(F.lit(1)).alias("estimated_rows")),
+                                  "estimated_rows", "present_rows")
+    return counts.where(
         F.col("estimated_rows") >= F.col("present_rows") * F.lit(share)).select(
         "host_id", F.col("estimated_rows").cast("bigint").alias("estimated_rows"),
         (F.col("estimated_rows") / F.col("present_rows")).cast("double").alias("share"))

@@ -7,8 +7,9 @@ decimals are exact (see ``lodgeflow.functions.exact``).
 Distinct host counts are computed as a two-level aggregation: first per
 ``(group, host)`` with map-side partial aggregation, so a hot host or hot
 neighbourhood collapses before the shuffle, then per group. Grand totals
-come from a one-row aggregate joined back by broadcast, never from a
-window over all rows.
+of per-neighbourhood results come from a window over the grouped rows (their
+number is bounded by the neighbourhoods); totals over unboundedly many
+groups use a one-row aggregate joined back by broadcast.
 """
 
 from __future__ import annotations
@@ -22,7 +23,21 @@ from lodgeflow.functions.values import stay_period
 
 
 def with_grand_total(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Adds the sum of ``col`` over all rows as ``name``, via a broadcast one-row aggregate."""
+    """Adds the sum of ``col`` over all rows of a grouped result as ``name``.
+
+    Only for results with one row per neighbourhood or room type, whose number
+    is bounded by the city's neighbourhoods: the window reads the grouped rows
+    once, in one task, without scanning the fact again.
+    """
+    return df.withColumn(name, F.sum(col).over(Window.partitionBy()).cast("bigint"))
+
+
+def with_broadcast_total(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Adds the sum of ``col`` over all rows as ``name`` via a one-row aggregate joined by broadcast.
+
+    For results with unboundedly many rows (per host, per listing): the total
+    is a single row, so broadcasting it is always safe.
+    """
     total = df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("bigint").alias(name))
     return df.crossJoin(F.broadcast(total))
 

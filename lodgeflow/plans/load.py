@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,42 +73,51 @@ def check_before_publish(tables: dict[str, DataFrame]) -> None:
         raise LoadRejected(f"new tables break integrity rules: {bad}")
 
 
+def in_parallel(*steps):
+    """Runs independent Spark jobs from separate driver threads; Spark schedules them side by side."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def load_snapshot(store: TableStore, raw: DataFrame, d: dt.date, keep_csv: bool = True,
                   check: bool = True) -> Version:
     """Cleans snapshot ``d`` of ``raw`` and publishes it onto the store's current version.
 
     Each new table is written once and read back before the next step uses
-    it. The date filter on the raw rows reaches the Parquet scan.
+    it; steps that do not depend on each other run as concurrent jobs. The
+    date filter on the raw rows reaches the Parquet scan.
     """
-    spark = store.spark
     base = store.current()
     if base is None:
         raise RuntimeError("seed the store before loading")
     old = store.tables(base)
+    number = max(v.version for v in store.history()) + 1
     batch = raw.where(F.col("snapshot_date") == F.lit(d))
     clean = cleaning.clean_listings(batch).persist()
+    backups = store.private_path("batches", f"snapshot_date={d.isoformat()}")
     try:
+        steps = [lambda: store.write_table(
+            number, S.STAGED, merge.upsert_replace(old[S.STAGED], merge.latest_per_key(clean)))]
         if keep_csv:
-            backups = store.private_path("batches", f"snapshot_date={d.isoformat()}")
-            write_text_csv(cleaning.extract_listings(batch), f"{backups}/extracted")
-            write_text_csv(clean, f"{backups}/cleaned")
-        number = max(v.version for v in store.history()) + 1
-        new: dict[str, DataFrame] = {}
-        new[S.STAGED] = store.write_table(
-            number, S.STAGED, merge.upsert_replace(old[S.STAGED], merge.latest_per_key(clean)))
+            steps.append(lambda: write_text_csv(cleaning.extract_listings(batch), f"{backups}/extracted"))
+            steps.append(lambda: write_text_csv(clean, f"{backups}/cleaned"))
+        staged = in_parallel(*steps)[0]
     finally:
         clean.unpersist()
-    new[S.REAL_HOSTS] = store.write_table(
-        number, S.REAL_HOSTS, merge.insert_missing(old[S.REAL_HOSTS], new[S.STAGED], "host_id"))
-    fresh_tokens = persisted_new_tokens(store, base, f"snapshot-{d.isoformat()}", old[S.HOST_TOKENS], new[S.REAL_HOSTS])
-    new[S.HOST_TOKENS] = store.write_table(number, S.HOST_TOKENS, old[S.HOST_TOKENS].unionByName(fresh_tokens))
-    new[S.PSEUDO_HOSTS] = store.write_table(
-        number, S.PSEUDO_HOSTS, merge.publish_pseudonyms(old[S.PSEUDO_HOSTS], new[S.HOST_TOKENS]))
-    new[S.NEIGHBOURHOODS] = store.write_table(
-        number, S.NEIGHBOURHOODS, merge.extend_dimension(old[S.NEIGHBOURHOODS], new[S.STAGED]))
-    new[S.FACTS] = store.write_table(
-        number, S.FACTS,
-        merge.upsert_partial(old[S.FACTS], new[S.STAGED], new[S.NEIGHBOURHOODS], new[S.HOST_TOKENS]))
+    new: dict[str, DataFrame] = {S.STAGED: staged}
+    new[S.REAL_HOSTS], new[S.NEIGHBOURHOODS] = in_parallel(
+        lambda: store.write_table(number, S.REAL_HOSTS, merge.insert_missing(old[S.REAL_HOSTS], staged, "host_id")),
+        lambda: store.write_table(number, S.NEIGHBOURHOODS, merge.extend_dimension(old[S.NEIGHBOURHOODS], staged)),
+    )
+    fresh = persisted_new_tokens(store, base, f"snapshot-{d.isoformat()}", old[S.HOST_TOKENS], new[S.REAL_HOSTS])
+    new[S.HOST_TOKENS] = store.write_table(number, S.HOST_TOKENS, old[S.HOST_TOKENS].unionByName(fresh))
+    new[S.PSEUDO_HOSTS], new[S.FACTS] = in_parallel(
+        lambda: store.write_table(number, S.PSEUDO_HOSTS,
+                                  merge.publish_pseudonyms(old[S.PSEUDO_HOSTS], new[S.HOST_TOKENS])),
+        lambda: store.write_table(number, S.FACTS, merge.upsert_partial(
+            old[S.FACTS], staged, new[S.NEIGHBOURHOODS], new[S.HOST_TOKENS])),
+    )
     if check:
         check_before_publish(new)
     log.info("publishing version %s for snapshot %s", number, d)
