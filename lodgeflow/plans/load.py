@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas as S
+from lodgeflow.functions.tokens import DEFAULT_SECRET
 from lodgeflow.operators import cleaning, integrity, merge, reports
 from lodgeflow.operators.history import snapshot_dates
 from lodgeflow.plans.store import TableStore, Version
@@ -44,7 +45,7 @@ def _readable(spark: SparkSession, path: str) -> bool:
 
 
 def persisted_new_tokens(store: TableStore, base: Version, load_tag: str, old_tokens: DataFrame,
-                    real_hosts: DataFrame) -> DataFrame:
+                         real_hosts: DataFrame, mode: str = "random", secret: str = DEFAULT_SECRET) -> DataFrame:
     """Tokens for hosts the map lacks, drawn once per (base version, load) and then reused."""
     spark = store.spark
     key = f"base-{base.version:06d}-{load_tag}"
@@ -52,7 +53,7 @@ def persisted_new_tokens(store: TableStore, base: Version, load_tag: str, old_to
     marker = store.private_path("pending_tokens", key, "committed")
     if not _readable(spark, marker):
         for _ in range(TOKEN_ATTEMPTS):
-            merge.draw_new_tokens(old_tokens, real_hosts).write.mode("overwrite").parquet(tokens_path)
+            merge.extend_pseudonyms(old_tokens, real_hosts, mode, secret).write.mode("overwrite").parquet(tokens_path)
             fresh = spark.read.parquet(tokens_path)
             repeated = fresh.groupBy("pseudo_host_id").count().where("count > 1").select("pseudo_host_id")
             taken = fresh.join(old_tokens.select("pseudo_host_id"), "pseudo_host_id", "left_semi").select(
@@ -81,7 +82,7 @@ def in_parallel(*steps):
 
 
 def load_snapshot(store: TableStore, raw: DataFrame, d: dt.date, keep_csv: bool = True,
-                  check: bool = True) -> Version:
+                  check: bool = True, token_mode: str = "random", secret: str = DEFAULT_SECRET) -> Version:
     """Cleans snapshot ``d`` of ``raw`` and publishes it onto the store's current version.
 
     Each new table is written once and read back before the next step uses
@@ -110,7 +111,8 @@ def load_snapshot(store: TableStore, raw: DataFrame, d: dt.date, keep_csv: bool
         lambda: store.write_table(number, S.REAL_HOSTS, merge.insert_missing(old[S.REAL_HOSTS], staged, "host_id")),
         lambda: store.write_table(number, S.NEIGHBOURHOODS, merge.extend_dimension(old[S.NEIGHBOURHOODS], staged)),
     )
-    fresh = persisted_new_tokens(store, base, f"snapshot-{d.isoformat()}", old[S.HOST_TOKENS], new[S.REAL_HOSTS])
+    fresh = persisted_new_tokens(store, base, f"snapshot-{d.isoformat()}", old[S.HOST_TOKENS], new[S.REAL_HOSTS],
+                                 token_mode, secret)
     new[S.HOST_TOKENS] = store.write_table(number, S.HOST_TOKENS, old[S.HOST_TOKENS].unionByName(fresh))
     new[S.PSEUDO_HOSTS], new[S.FACTS] = in_parallel(
         lambda: store.write_table(number, S.PSEUDO_HOSTS,

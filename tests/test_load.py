@@ -132,3 +132,17 @@ def test_replay_resumes(spark, raw, scratch_dir):
     assert [v.snapshot_date for v in loads] == [D1, D2]
     top = load.top_after_each_load(store, loads).collect()
     assert {(r.snapshot_date, r.rank) for r in top} == {(D1, 1), (D1, 2), (D2, 1), (D2, 2), (D2, 3)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_keyed_load_matches_sql(spark, scratch_dir, scale):
+    from lodgeflow.plans.load_sql import NORMALISE_EARLIEST_KEYED_SQL
+    from lodgeflow.sources.tables import read_snapshot_rows
+    from tests.helpers import assert_same, duck, scale_dir
+
+    root = scale_dir(scale)
+    store = TableStore(spark, scratch_dir)
+    store.seed(root)
+    raw = read_snapshot_rows(spark, root)
+    v = load.load_snapshot(store, raw, load.earliest_snapshot(raw), token_mode="keyed")
+    assert_same(store.tables(v)[S.FACTS], duck(root), NORMALISE_EARLIEST_KEYED_SQL)
