@@ -17,12 +17,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table, cast to its declared schema so type drift fails early."""
-    df = spark.read.parquet(table_path(root, name))
+    """A stored table read with its declared schema (no schema-inference pass over the files)."""
     schema = S.TABLE_SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def read_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
