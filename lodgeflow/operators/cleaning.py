@@ -87,7 +87,9 @@ def rounded_rating(rating_exact: Column) -> Column:
 def clean_listings(raw: DataFrame) -> DataFrame:
     """Valid typed listing rows, one per surviving raw row, keyed by file position."""
     typed = type_listings(extract_listings(raw))
-    valid = typed.where(passes_rules(typed))
+    # One hash partitioning on listing_id serves this de-duplication and every later grouping or
+    # window keyed by listing (effective rows, version history, hand-overs) without another shuffle.
+    valid = typed.where(passes_rules(typed)).repartition("listing_id")
     kept = valid.groupBy("source_file", "snapshot_date", *TYPED_KEY).agg(
         F.min("source_line").alias("source_line")
     )

@@ -27,10 +27,14 @@ def effective_rows(clean: DataFrame) -> DataFrame:
     ).select("snapshot_date", "listing_id", *[F.col(f"v.{c}").alias(c) for c in S.LISTING_VALUES])
 
 
-def snapshot_calendar(eff: DataFrame) -> DataFrame:
-    """Distinct snapshot dates with the previous and next one (a handful of rows per year)."""
+def snapshot_calendar(dates: DataFrame) -> DataFrame:
+    """Distinct snapshot dates with the previous and next one (a handful of rows per year).
+
+    ``dates`` needs only a ``snapshot_date`` column; pass the raw rows so the
+    calendar costs one pruned column scan, not another cleaning pass.
+    """
     w = Window.orderBy("snapshot_date")
-    return eff.select("snapshot_date").distinct().select(
+    return dates.select("snapshot_date").distinct().select(
         "snapshot_date",
         F.lag("snapshot_date").over(w).alias("prev_date"),
         F.lead("snapshot_date").over(w).alias("next_date"),
@@ -119,52 +123,64 @@ def short_term_share_trend(eff: DataFrame) -> DataFrame:
     )
 
 
-def neighbourhood_listing_growth(eff: DataFrame) -> DataFrame:
-    """Week-over-week change in effective listings per neighbourhood name."""
-    counts = eff.groupBy("snapshot_date", "neighbourhood_name").agg(F.count(F.lit(1)).alias("listings"))
-    cal = snapshot_calendar(eff)
-    carried = counts.join(cal.select("snapshot_date", "next_date"), "snapshot_date").where(
-        F.col("next_date").isNotNull()
-    ).select(F.col("next_date").alias("snapshot_date"), "neighbourhood_name",
-             F.col("listings").alias("previous_listings"))
-    both = counts.join(carried, ["snapshot_date", "neighbourhood_name"], "full_outer")
-    both = both.join(cal.select("snapshot_date", "prev_date"), "snapshot_date")
+def neighbourhood_listing_growth(eff: DataFrame, dates: DataFrame) -> DataFrame:
+    """Week-over-week change in effective listings per neighbourhood name.
+
+    Each (snapshot, name) count is emitted twice, as "now" for its snapshot
+    and as "previous" for the next one, and one aggregation adds them up, so
+    the effective rows are computed once.
+    """
+    cal = snapshot_calendar(dates)
+    counts = eff.groupBy("snapshot_date", "neighbourhood_name").agg(F.count(F.lit(1)).alias("n"))
+    both = counts.join(F.broadcast(cal), "snapshot_date").select("neighbourhood_name", F.explode(F.array(
+        F.struct(F.col("snapshot_date").alias("d"), F.col("n").alias("now"), F.lit(0).cast("bigint").alias("before")),
+        F.struct(F.col("next_date").alias("d"), F.lit(0).cast("bigint").alias("now"), F.col("n").alias("before")),
+    )).alias("r")).where(F.col("r.d").isNotNull())
+    g = both.groupBy(F.col("r.d").alias("snapshot_date"), "neighbourhood_name").agg(
+        F.sum("r.now").alias("now"), F.sum("r.before").alias("before"))
+    # The calendar holds one row per snapshot date: its size is bounded by the number of weeks loaded.
+    g = g.join(F.broadcast(cal.select("snapshot_date", "prev_date")), "snapshot_date")
     first = F.col("prev_date").isNull()
-    now = F.coalesce(F.col("listings"), F.lit(0)).cast("bigint")
-    before = F.when(~first, F.coalesce(F.col("previous_listings"), F.lit(0))).cast("bigint")
-    return both.select(
-        "snapshot_date", "neighbourhood_name",
-        now.alias("listings"), before.alias("previous_listings"), (now - before).alias("change"),
-    )
+    now = F.col("now").cast("bigint")
+    before = F.when(~first, F.col("before")).cast("bigint")
+    return g.select("snapshot_date", "neighbourhood_name", now.alias("listings"), before.alias("previous_listings"),
+                    (now - before).alias("change"))
 
 
 def _staged_flags(staged: DataFrame) -> DataFrame:
     return staged.select("listing_id", F.col("host_id").alias("staged_host_id")).dropDuplicates(["listing_id"])
 
 
-def new_and_dropped_listings(eff: DataFrame, staged: DataFrame) -> DataFrame:
-    """Per snapshot and name: brand-new, returning and dropped-out listings."""
-    cal = snapshot_calendar(eff)
+def new_and_dropped_listings(eff: DataFrame, staged: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per snapshot and name: brand-new, returning and dropped-out listings.
+
+    One pass over each listing's snapshots (a window partitioned by listing):
+    every effective row emits its arrival record and, when the listing is
+    missing from the next snapshot, a departure record for that snapshot.
+    """
+    cal = snapshot_calendar(dates)
     w = Window.partitionBy("listing_id").orderBy("snapshot_date")
     e = (eff.select("listing_id", "snapshot_date", "neighbourhood_name")
          .join(_staged_flags(staged), "listing_id", "left")
-         .join(cal, "snapshot_date")
+         .join(F.broadcast(cal), "snapshot_date")
          .withColumn("seen_before", F.lag("snapshot_date").over(w))
          .withColumn("seen_after", F.lead("snapshot_date").over(w)))
     staged_flag = F.col("staged_host_id").isNotNull()
     later = F.col("prev_date").isNotNull()
-    in_prev = F.col("seen_before") == F.col("prev_date")
+    in_prev = F.coalesce(F.col("seen_before") == F.col("prev_date"), F.lit(False))
     new = later & F.col("seen_before").isNull() & ~staged_flag
-    returning = later & ~F.coalesce(in_prev, F.lit(False)) & (F.col("seen_before").isNotNull() | staged_flag)
+    returning = later & ~in_prev & (F.col("seen_before").isNotNull() | staged_flag)
     dropped = F.col("next_date").isNotNull() & ~F.coalesce(F.col("seen_after") == F.col("next_date"), F.lit(False))
-    arrivals = e.select("snapshot_date", "neighbourhood_name",
-                        new.cast("int").alias("new"), returning.cast("int").alias("ret"), F.lit(0).alias("drop"))
-    leavers = e.where(dropped).select(F.col("next_date").alias("snapshot_date"), "neighbourhood_name",
-                                      F.lit(0).alias("new"), F.lit(0).alias("ret"), F.lit(1).alias("drop"))
-    g = arrivals.unionByName(leavers).groupBy("snapshot_date", "neighbourhood_name").agg(
-        F.sum("new").cast("bigint").alias("new_listings"),
-        F.sum("ret").cast("bigint").alias("returning_listings"),
-        F.sum("drop").cast("bigint").alias("dropped_listings"),
+    records = e.select("neighbourhood_name", F.explode(F.array(
+        F.struct(F.when(later, F.col("snapshot_date")).alias("d"), new.cast("int").alias("new"),
+                 returning.cast("int").alias("ret"), F.lit(0).alias("drop")),
+        F.struct(F.when(dropped, F.col("next_date")).alias("d"), F.lit(0).alias("new"), F.lit(0).alias("ret"),
+                 F.lit(1).alias("drop")),
+    )).alias("r")).where(F.col("r.d").isNotNull())
+    g = records.groupBy(F.col("r.d").alias("snapshot_date"), "neighbourhood_name").agg(
+        F.sum("r.new").cast("bigint").alias("new_listings"),
+        F.sum("r.ret").cast("bigint").alias("returning_listings"),
+        F.sum("r.drop").cast("bigint").alias("dropped_listings"),
     )
     return g.where((F.col("new_listings") + F.col("returning_listings") + F.col("dropped_listings")) > 0)
 

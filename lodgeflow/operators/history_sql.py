@@ -74,7 +74,7 @@ _CALENDAR = """
 cal AS (
   SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date,
          lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next_date
-  FROM (SELECT DISTINCT snapshot_date FROM eff)
+  FROM (SELECT DISTINCT snapshot_date FROM listing_snapshot_rows)
 )"""
 
 NEIGHBOURHOOD_LISTING_GROWTH_SQL = f"""

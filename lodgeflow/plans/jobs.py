@@ -137,11 +137,12 @@ def short_term_share_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def neighbourhood_listing_growth(spark: SparkSession, root: str) -> DataFrame:
-    return history.neighbourhood_listing_growth(_eff(spark, root))
+    return history.neighbourhood_listing_growth(_eff(spark, root), read_snapshot_rows(spark, root))
 
 
 def new_and_dropped_listings(spark: SparkSession, root: str) -> DataFrame:
-    return history.new_and_dropped_listings(_eff(spark, root), read_table(spark, root, S.STAGED))
+    return history.new_and_dropped_listings(_eff(spark, root), read_table(spark, root, S.STAGED),
+                                            read_snapshot_rows(spark, root))
 
 
 def snapshot_diff(spark: SparkSession, root: str, d: dt.date | None = None) -> DataFrame:
