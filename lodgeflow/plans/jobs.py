@@ -49,7 +49,13 @@ def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.quarantine_rejected_rows(read_snapshot_rows(spark, root))
+    """Every dropped raw row with its reason, written beside the clean rows, one folder per snapshot."""
+    raw = read_snapshot_rows(spark, root)
+    out = work_dir(spark, "batches")
+    rejected = cleaning.quarantine_rejected_rows(raw)
+    csv_files.write_by_snapshot(_clean(spark, root), f"{out}/cleaned")
+    csv_files.write_by_snapshot(rejected, f"{out}/quarantine")
+    return rejected
 
 
 def impute_mean_rating(spark: SparkSession, root: str) -> DataFrame:

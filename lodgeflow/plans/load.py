@@ -103,6 +103,7 @@ def load_snapshot(store: TableStore, raw: DataFrame, d: dt.date, keep_csv: bool
         if keep_csv:
             steps.append(lambda: write_text_csv(cleaning.extract_listings(batch), f"{backups}/extracted"))
             steps.append(lambda: write_text_csv(clean, f"{backups}/cleaned"))
+            steps.append(lambda: write_text_csv(cleaning.quarantine_rejected_rows(batch), f"{backups}/quarantine"))
         staged = in_parallel(*steps)[0]
     finally:
         clean.unpersist()

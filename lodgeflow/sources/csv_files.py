@@ -75,6 +75,12 @@ def write_stage_csv(clean: DataFrame, out: str) -> None:
      .options(**WRITE_OPTIONS).partitionBy("snapshot_date").csv(out))
 
 
+def write_by_snapshot(df: DataFrame, out: str) -> None:
+    """Any rows carrying ``snapshot_date`` as CSV with a header, one folder per date; reruns replace their dates."""
+    (df.repartition("snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**WRITE_OPTIONS).partitionBy("snapshot_date").csv(out))
+
+
 def read_stage_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads staging backups back, typed as clean rows (ids as 64-bit, ratings as decimal(4,2))."""
     text = (spark.read.options(**READ_OPTIONS).option("header", "true")

@@ -146,3 +146,22 @@ def test_keyed_load_matches_sql(spark, scratch_dir, scale):
     raw = read_snapshot_rows(spark, root)
     v = load.load_snapshot(store, raw, load.earliest_snapshot(raw), token_mode="keyed")
     assert_same(store.tables(v)[S.FACTS], duck(root), NORMALISE_EARLIEST_KEYED_SQL)
+
+
+def test_weekly_run_writes_reports_only_after_publishing(spark, raw, scratch_dir):
+    import os
+
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    store.init_empty()
+    reports_dir = os.path.join(scratch_dir, "reports")
+    mix = load.weekly_run(store, raw, reports_dir, D1).collect()
+    assert {r.neighbourhood_name for r in mix} == {"ALPHA", "BETA"}
+    written = sorted(os.listdir(reports_dir))
+    assert written == ["host_concentration", "stay_period_mix", "top_neighbourhoods", "weighted_rating"]
+    before = {n: sorted(os.listdir(os.path.join(reports_dir, n))) for n in written}
+    bad = snapshot_rows(spark, ((D2, [("1", "rating is not a number", "10", "ALPHA", "Entire home/apt", "2", "x")]),))
+    with pytest.raises(Exception):
+        load.weekly_run(store, bad, reports_dir, D2)
+    assert {n: sorted(os.listdir(os.path.join(reports_dir, n))) for n in written} == before
+    backups = store.private_path("batches", f"snapshot_date={D1.isoformat()}")
+    assert sorted(os.listdir(backups)) == ["cleaned", "extracted", "quarantine"]
