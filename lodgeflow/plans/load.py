@@ -108,18 +108,20 @@ def load_snapshot(store: TableStore, raw: DataFrame, d: dt.date, keep_csv: bool
     finally:
         clean.unpersist()
     new: dict[str, DataFrame] = {S.STAGED: staged}
-    new[S.REAL_HOSTS], new[S.NEIGHBOURHOODS] = in_parallel(
-        lambda: store.write_table(number, S.REAL_HOSTS, merge.insert_missing(old[S.REAL_HOSTS], staged, "host_id")),
+    # Real hosts, the extended dimension and the new tokens depend only on staging and the old tables.
+    real_rows = merge.insert_missing(old[S.REAL_HOSTS], staged, "host_id")
+    new[S.REAL_HOSTS], new[S.NEIGHBOURHOODS], fresh = in_parallel(
+        lambda: store.write_table(number, S.REAL_HOSTS, real_rows),
         lambda: store.write_table(number, S.NEIGHBOURHOODS, merge.extend_dimension(old[S.NEIGHBOURHOODS], staged)),
+        lambda: persisted_new_tokens(store, base, f"snapshot-{d.isoformat()}", old[S.HOST_TOKENS], real_rows,
+                                     token_mode, secret),
     )
-    fresh = persisted_new_tokens(store, base, f"snapshot-{d.isoformat()}", old[S.HOST_TOKENS], new[S.REAL_HOSTS],
-                                 token_mode, secret)
-    new[S.HOST_TOKENS] = store.write_table(number, S.HOST_TOKENS, old[S.HOST_TOKENS].unionByName(fresh))
-    new[S.PSEUDO_HOSTS], new[S.FACTS] = in_parallel(
-        lambda: store.write_table(number, S.PSEUDO_HOSTS,
-                                  merge.publish_pseudonyms(old[S.PSEUDO_HOSTS], new[S.HOST_TOKENS])),
+    tokens = old[S.HOST_TOKENS].unionByName(fresh)
+    new[S.HOST_TOKENS], new[S.PSEUDO_HOSTS], new[S.FACTS] = in_parallel(
+        lambda: store.write_table(number, S.HOST_TOKENS, tokens),
+        lambda: store.write_table(number, S.PSEUDO_HOSTS, merge.publish_pseudonyms(old[S.PSEUDO_HOSTS], tokens)),
         lambda: store.write_table(number, S.FACTS, merge.upsert_partial(
-            old[S.FACTS], staged, new[S.NEIGHBOURHOODS], new[S.HOST_TOKENS])),
+            old[S.FACTS], staged, new[S.NEIGHBOURHOODS], tokens)),
     )
     if check:
         check_before_publish(new)
