@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow import schemas as S
 from lodgeflow.functions.exact import round_div
-from lodgeflow.functions.values import all_present, is_present, present_or_null
+from lodgeflow.functions.values import all_present, present_or_null
 
 TYPED_KEY = ("listing_id", "host_id", "neighbourhood_name", "room_type", "minimum_nights", "rating_exact")
 

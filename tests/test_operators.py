@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.exact import mean_of_cents, percent_of, round_div, weighted_share
 from lodgeflow.operators import graph, profile, reports
 from lodgeflow.plans import jobs
-from lodgeflow.sources import csv_files, jdbc
+from lodgeflow.sources import csv_files
 from tests.helpers import scale_dir
 
 ROUNDING_VECTORS = [
