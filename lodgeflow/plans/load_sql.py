@@ -1,8 +1,12 @@
-"""Reference SQL (DuckDB) for one load of the earliest snapshot with keyed tokens (secret 'listings-test-secret')."""
+"""Reference SQL (DuckDB) for one load of the earliest snapshot, with keyed tokens (secret 'listings-test-secret').
 
-from lodgeflow.operators.sql_parts import CLEAN_CTES
+Report values depend on host tokens only through equality (one distinct token
+per host), so the weekly run's reports with random tokens equal these.
+"""
+
+from lodgeflow.operators.sql_parts import CLEAN_CTES, mean_cents, percent, r_div, weighted
 
-NORMALISE_EARLIEST_KEYED_SQL = f"""
+_LOAD_CTES = f"""
 WITH {CLEAN_CTES},
 batch AS (SELECT * FROM clean WHERE snapshot_date = (SELECT min(snapshot_date) FROM listing_snapshot_rows)),
 latest AS (
@@ -32,11 +36,46 @@ tokens AS (
   UNION ALL
   SELECT substr(sha256('listings-test-secret:' || CAST(host_id AS VARCHAR)), 1, 32), host_id
   FROM hosts WHERE host_id NOT IN (SELECT host_id FROM host_tokens WHERE host_id IS NOT NULL)
-)
-SELECT s.listing_id, coalesce(f.pseudo_host_id, t.pseudo_host_id) AS pseudo_host_id, dm.neighbourhood_id,
-       s.room_type, s.minimum_nights, s.review_scores_rating
-FROM staged s
-JOIN dim dm ON dm.neighbourhood_name = s.neighbourhood_name
-JOIN tokens t ON t.host_id = s.host_id
-LEFT JOIN listing_facts f ON f.listing_id = s.listing_id
+),
+fact AS (
+  SELECT s.listing_id, coalesce(f.pseudo_host_id, t.pseudo_host_id) AS pseudo_host_id, dm.neighbourhood_id,
+         s.room_type, s.minimum_nights, s.review_scores_rating
+  FROM staged s
+  JOIN dim dm ON dm.neighbourhood_name = s.neighbourhood_name
+  JOIN tokens t ON t.host_id = s.host_id
+  LEFT JOIN listing_facts f ON f.listing_id = s.listing_id
+)"""
+
+NORMALISE_EARLIEST_KEYED_SQL = _LOAD_CTES + """
+SELECT * FROM fact
+"""
+
+WEEKLY_LOAD_AND_REPORTS_SQL = _LOAD_CTES + f""",
+g AS (
+  SELECT neighbourhood_id, count(listing_id) AS n, count(DISTINCT pseudo_host_id) AS h,
+         CAST(sum(review_scores_rating) AS DECIMAL(14,2)) AS s
+  FROM fact GROUP BY neighbourhood_id
+),
+gt AS (SELECT *, CAST(sum(n) OVER () AS BIGINT) AS total_n FROM g),
+w AS (
+  SELECT neighbourhood_id, {weighted(r_div('n', 'h'), 'n', 'total_n')} AS w1,
+         {weighted(mean_cents('s', 'n'), 'n', 'total_n')} AS w2
+  FROM gt
+),
+top AS (
+  SELECT w.neighbourhood_id FROM w JOIN dim d ON d.neighbourhood_id = w.neighbourhood_id
+  ORDER BY w.w1 DESC NULLS FIRST, w.w2 DESC NULLS FIRST, w.neighbourhood_id ASC LIMIT 10
+),
+cells AS (
+  SELECT neighbourhood_id, room_type,
+         CASE WHEN minimum_nights < 30 THEN 'short-term' ELSE 'long-term' END AS stay_period, count(*) AS c
+  FROM fact WHERE neighbourhood_id IN (SELECT neighbourhood_id FROM top)
+  GROUP BY ALL
+),
+tot AS (SELECT *, sum(c) OVER (PARTITION BY neighbourhood_id, room_type) AS total FROM cells)
+SELECT d.neighbourhood_name, tot.neighbourhood_id, tot.room_type, tot.stay_period,
+       CAST(tot.c AS BIGINT) AS stay_period_count,
+       CAST(tot.total AS BIGINT) AS stay_period_count_per_neighbourhood_and_room_type,
+       {percent('tot.c', 'tot.total')} AS stay_period_proportion
+FROM tot LEFT JOIN dim d ON d.neighbourhood_id = tot.neighbourhood_id
 """

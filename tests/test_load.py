@@ -165,3 +165,13 @@ def test_weekly_run_writes_reports_only_after_publishing(spark, raw, scratch_dir
     assert {n: sorted(os.listdir(os.path.join(reports_dir, n))) for n in written} == before
     backups = store.private_path("batches", f"snapshot_date={D1.isoformat()}")
     assert sorted(os.listdir(backups)) == ["cleaned", "extracted", "quarantine"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_weekly_run_matches_sql(spark, scale):
+    from lodgeflow.plans import jobs
+    from lodgeflow.plans.load_sql import WEEKLY_LOAD_AND_REPORTS_SQL
+    from tests.helpers import assert_same, duck, scale_dir
+
+    root = scale_dir(scale)
+    assert_same(jobs.weekly_load_and_reports(spark, root), duck(root), WEEKLY_LOAD_AND_REPORTS_SQL)
