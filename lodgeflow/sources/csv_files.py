@@ -69,15 +69,16 @@ def scan_csv_snapshot(spark: SparkSession, root: str, pattern: str = "*.csv.gz")
 
 def write_stage_csv(clean: DataFrame, out: str) -> None:
     """One CSV folder per snapshot date, with a header and no index; reruns replace only their dates."""
+    # No repartition by date: every task writes its own part file into each date folder, so a large
+    # snapshot is written by many tasks, never funnelled through one.
     (clean.select(*S.CLEAN_FIELDS, "snapshot_date")
-     .repartition("snapshot_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**WRITE_OPTIONS).partitionBy("snapshot_date").csv(out))
 
 
 def write_by_snapshot(df: DataFrame, out: str) -> None:
     """Any rows carrying ``snapshot_date`` as CSV with a header, one folder per date; reruns replace their dates."""
-    (df.repartition("snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**WRITE_OPTIONS).partitionBy("snapshot_date").csv(out))
 
 
