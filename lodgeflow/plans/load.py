@@ -150,12 +150,13 @@ def lineage(store: TableStore) -> list[Version]:
     return list(reversed(chain))
 
 
-def replay_history(store: TableStore, raw: DataFrame) -> list[Version]:
+def replay_history(store: TableStore, raw: DataFrame, token_mode: str = "random",
+                   secret: str = DEFAULT_SECRET) -> list[Version]:
     """Loads every snapshot in date order, each onto the previous result; resumes after a stop."""
     done = {v.snapshot_date for v in lineage(store) if v.action == "load"}
     for d in snapshot_dates(raw):
         if d not in done:
-            load_snapshot(store, raw, d)
+            load_snapshot(store, raw, d, token_mode=token_mode, secret=secret)
     return [v for v in lineage(store) if v.action == "load"]
 
 

@@ -175,3 +175,24 @@ def test_weekly_run_matches_sql(spark, scale):
 
     root = scale_dir(scale)
     assert_same(jobs.weekly_load_and_reports(spark, root), duck(root), WEEKLY_LOAD_AND_REPORTS_SQL)
+
+
+def test_keyed_replay_matches_closed_form(spark, scratch_dir):
+    from lodgeflow.plans.load_sql import REPLAY_KEYED_SQL
+    from lodgeflow.sources.tables import read_snapshot_rows
+    from tests.helpers import assert_same, duck, scale_dir
+
+    root = scale_dir("sf0.001")
+    store = TableStore(spark, scratch_dir)
+    store.seed(root)
+    load.replay_history(store, read_snapshot_rows(spark, root), token_mode="keyed")
+    assert_same(store.tables()[S.FACTS], duck(root), REPLAY_KEYED_SQL)
+
+
+def test_top_after_each_load_matches_sql(spark):
+    from lodgeflow.plans import jobs
+    from lodgeflow.plans.load_sql import TOP_NEIGHBOURHOODS_AFTER_EACH_LOAD_SQL
+    from tests.helpers import assert_same, duck, scale_dir
+
+    root = scale_dir("sf0.001")
+    assert_same(jobs.top_neighbourhoods_after_each_load(spark, root), duck(root), TOP_NEIGHBOURHOODS_AFTER_EACH_LOAD_SQL)
