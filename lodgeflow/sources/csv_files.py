@@ -67,6 +67,17 @@ def scan_csv_snapshot(spark: SparkSession, root: str, pattern: str = "*.csv.gz")
     )
 
 
+def landed_csv_rows(spark: SparkSession, root: str, pattern: str = "*.csv.gz") -> DataFrame:
+    """Landed CSV files as snapshot rows ready for ``extract_listings``.
+
+    The snapshot date comes from a ``snapshot_date=YYYY-MM-DD`` folder in the
+    file's path (NULL when there is none).
+    """
+    rows = scan_csv_snapshot(spark, root, pattern)
+    day = F.regexp_extract(F.col("source_file"), r"snapshot_date=(\d{4}-\d{2}-\d{2})", 1)
+    return rows.withColumn("snapshot_date", F.when(day != "", F.to_date(day)))
+
+
 def write_stage_csv(clean: DataFrame, out: str) -> None:
     """One CSV folder per snapshot date, with a header and no index; reruns replace only their dates."""
     # No repartition by date: every task writes its own part file into each date folder, so a large
