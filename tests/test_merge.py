@@ -68,3 +68,34 @@ def test_publish_pseudonyms_and_upsert_partial_keep_first_host(spark):
     out = {r.listing_id: r for r in merge.upsert_partial(fact, staged, dim, tokens).collect()}
     assert out[1].pseudo_host_id == "t10" and out[1].minimum_nights == 45 and out[1].review_scores_rating is None
     assert out[2].pseudo_host_id == "t14"
+
+
+def test_integrity_checks_find_made_up_violations(spark):
+    from lodgeflow.operators import integrity
+
+    long_name = "N" * 101
+    tables = {
+        S.STAGED: _staged(spark, [(1, 10, "A", "Private room", 1, None), (1, 10, long_name, "Private room", 1, None),
+                                  (None, 11, "B", "x" * 100, 1, None)]),
+        S.NEIGHBOURHOODS: spark.createDataFrame([(1, "A"), (2, "A"), (2, "B")], S.NEIGHBOURHOOD_SCHEMA),
+        S.REAL_HOSTS: spark.createDataFrame([(10,), (None,), (None,)], S.REAL_HOST_SCHEMA),
+        S.HOST_TOKENS: spark.createDataFrame([("t", 10), ("t", 11)], S.HOST_TOKEN_SCHEMA),
+        S.PSEUDO_HOSTS: spark.createDataFrame([("t",)], S.PSEUDO_HOST_SCHEMA),
+        S.FACTS: spark.createDataFrame([(1, "t", 1, "Private room", 1, None), (2, "u", 9, "Private room", 1, None),
+                                        (3, None, None, "Private room", 1, None)], S.FACT_SCHEMA),
+    }
+    unique = {(r.rule, r.key_value): r.occurrences for r in integrity.check_unique_keys(tables).collect()}
+    assert unique == {("staged_listings.listing_id", "1"): 2, ("neighbourhood_dim.neighbourhood_id", "2"): 2,
+                      ("neighbourhood_dim.neighbourhood_name", "A"): 2, ("host_tokens.pseudo_host_id", "t"): 2}
+    rules = {(r.table_name, r.column_name, r.rule): r.violations for r in integrity.check_column_rules(tables).collect()}
+    assert len(rules) == 10
+    assert rules[("staged_listings", "listing_id", "not_null")] == 1
+    assert rules[("staged_listings", "neighbourhood_name", "max_length_100")] == 1
+    assert rules[("staged_listings", "room_type", "max_length_100")] == 0
+    assert rules[("real_hosts", "host_id", "not_null")] == 2
+    assert rules[("listing_facts", "pseudo_host_id", "not_null")] == 1
+    refs = sorted(map(tuple, integrity.check_references(tables[S.FACTS], tables[S.PSEUDO_HOSTS],
+                                                        tables[S.NEIGHBOURHOODS]).collect()))
+    assert refs == [(2, "neighbourhood_id", "9"), (2, "pseudo_host_id", "u")]
+    gate = integrity.violation_counts(tables).first()
+    assert (gate.unique_violations, gate.column_violations, gate.reference_violations) == (4, 6, 2)
