@@ -40,26 +40,44 @@ def extract_listings(raw: DataFrame) -> DataFrame:
     )
 
 
+def parse_typed(df: DataFrame, types: dict[str, str], na_tokens=S.MISSING_TOKENS) -> DataFrame:
+    """Turns missing-value tokens into NULL and casts text columns to the given types.
+
+    Casting runs under ANSI rules, so present text that is not a number fails
+    the job instead of silently becoming NULL. Other columns pass through.
+    """
+    return df.select(*[
+        F.when(~(F.col(c).isNull() | F.col(c).isin(*na_tokens)), F.col(c)).cast(types[c]).alias(c)
+        if c in types else F.col(c)
+        for c in df.columns
+    ])
+
+
+LISTING_TYPES = {
+    "id": "bigint",
+    "host_id": "bigint",
+    "neighbourhood_cleansed": "string",
+    "room_type": "string",
+    "minimum_nights": "int",
+    "review_scores_rating": "decimal(38,18)",
+}
+TYPED_NAMES = dict(zip(S.RAW_FIELDS, ("listing_id", "host_id", "neighbourhood_name", "room_type", "minimum_nights",
+                                      "rating_exact")))
+
+
 def typed_columns(guard: Column | None = None) -> list[Column]:
     """Typed versions of the six raw fields; NULL where missing or where ``guard`` is false.
 
     Casting runs under ANSI rules, so present text that is not a number fails the job.
     """
 
-    def typed(raw: str, to: str) -> Column:
+    def typed(raw: str) -> Column:
         c = present_or_null(F.col(raw))
         if guard is not None:
             c = F.when(guard, c)
-        return c.cast(to)
-
-    return [
-        typed("id", "bigint").alias("listing_id"),
-        typed("host_id", "bigint").alias("host_id"),
-        typed("neighbourhood_cleansed", "string").alias("neighbourhood_name"),
-        typed("room_type", "string").alias("room_type"),
-        typed("minimum_nights", "int").alias("minimum_nights"),
-        typed("review_scores_rating", "decimal(38,18)").alias("rating_exact"),
-    ]
+        return c.cast(LISTING_TYPES[raw]).alias(TYPED_NAMES[raw])
+
+    return [typed(raw) for raw in S.RAW_FIELDS]
 
 
 def type_listings(extracted: DataFrame) -> DataFrame:

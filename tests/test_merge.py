@@ -99,3 +99,15 @@ def test_integrity_checks_find_made_up_violations(spark):
     assert refs == [(2, "neighbourhood_id", "9"), (2, "pseudo_host_id", "u")]
     gate = integrity.violation_counts(tables).first()
     assert (gate.unique_violations, gate.column_violations, gate.reference_violations) == (4, 6, 2)
+
+
+def test_parse_typed_nulls_tokens_and_fails_on_junk(spark):
+    import pytest
+
+    from lodgeflow.operators.cleaning import parse_typed
+
+    df = spark.createDataFrame([("7", "NA", "x"), ("", "4.50", "y")], "a string, b string, c string")
+    rows = parse_typed(df, {"a": "bigint", "b": "decimal(4,2)"}).collect()
+    assert [tuple(r) for r in rows] == [(7, None, "x"), (None, Decimal("4.50"), "y")]
+    with pytest.raises(Exception):
+        parse_typed(spark.createDataFrame([("seven",)], "a string"), {"a": "bigint"}).collect()
