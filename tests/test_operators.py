@@ -189,3 +189,18 @@ def test_no_python_udf_in_reports(spark):
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+
+
+def test_landed_csv_rows_take_their_date_from_the_folder(spark, scratch_dir):
+    # Made-up listing record.
+    header = "id,host_id,neighbourhood_cleansed,room_type,minimum_nights,review_scores_rating,name,description"
+    record = "5,10,ALPHA,Private room,2,4.5,Room,Quiet"
+    for folder in ("landing/snapshot_date=2025-03-01", "landing/undated"):
+        path = os.path.join(scratch_dir, folder, "listings-000.csv.gz")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with gzip.open(path, "wt", encoding="utf-8", newline="") as fh:
+            fh.write(header + "\n" + record + "\n")
+    rows = {r.source_file: r for r in csv_files.landed_csv_rows(spark, scratch_dir).collect()}
+    dated = rows["landing/snapshot_date=2025-03-01/listings-000.csv.gz"]
+    assert dated.snapshot_date == dt.date(2025, 3, 1) and dated.source_line == 1 and dated.room_type == "Private room"
+    assert rows["landing/undated/listings-000.csv.gz"].snapshot_date is None
