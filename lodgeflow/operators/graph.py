@@ -2,9 +2,10 @@
 
 Min-label propagation with pointer jumping: each round a vertex takes the
 smallest label among itself, its neighbours and its label's label. Every
-round is a pair of shuffle joins and an aggregation; lineage is cut with
-``checkpoint()`` (into ``spark.checkpoint.dir``) so long chains do not grow
-the plan. Rounds run until no label changes, however long the chains.
+round is a pair of shuffle joins and an aggregation, written to the shared
+work folder so that long chains do not grow the plan and a lost executor
+costs no earlier round. Rounds run until no label changes, however long the
+chains.
 """
 
 from __future__ import annotations
@@ -12,30 +13,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.session import work_dir
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Returns ``(vertex, component)``: component is the smallest vertex id reachable from it."""
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).select(
-        F.col("a").alias("vertex"), "label").checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = both.join(labels.withColumnRenamed("vertex", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("nlabel")).withColumnRenamed("a", "vertex")
-        hooked = labels.join(neighbour_min, "vertex").select(
-            "vertex", F.least("label", "nlabel").alias("label"))
-        jumped = hooked.alias("x").join(hooked.alias("y"), F.col("x.label") == F.col("y.vertex"), "left").select(
-            F.col("x.vertex").alias("vertex"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        moved = jumped.join(labels.withColumnRenamed("label", "old"), "vertex").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    spark = edges.sparkSession
+    folder = work_dir(spark, "components")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    both = written(pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+                                .alias("e")).select("e.*").distinct(), "edges")
+    labels = written(both.groupBy("a").agg(F.min(F.least("a", "b")).alias("label")).select(
+        F.col("a").alias("vertex"), "label"), "round-0")
+    step, moving = 0, True
+    while moving:
+        step += 1
+        near = both.join(labels.select(F.col("vertex").alias("b"), "label"), "b").groupBy(
+            F.col("a").alias("vertex")).agg(F.min("label").alias("near"))
+        jump = labels.select(F.col("vertex").alias("label"), F.col("label").alias("far"))
+        labels = written(labels.drop("moved").join(near, "vertex").join(jump, "label").select(
+            "vertex", F.least("label", "near", "far").alias("label"),
+            (F.least("near", "far") < F.col("label")).alias("moved")), f"round-{step}")
+        moving = not labels.where("moved").isEmpty()
     return labels.select("vertex", F.col("label").alias("component"))
 
 
