@@ -76,13 +76,13 @@ def repeated_words(words: Column) -> Column:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """doc_id with the counts and ratios of the text that rules look at."""
+    """doc_id with the counts and ratios of the text that rules look at, and the whole row as ``document``."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    cut = docs.select("doc_id", text.alias("text"), F.array_remove(F.split(text, SPACE + "+"), "").alias("words"))
+    cut = docs.select(F.struct("*").alias("document"), "doc_id", text.alias("text"), F.array_remove(F.split(text, SPACE + "+"), "").alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit("\t\x0b\f\r ")) != "")
     n_words = F.size("words")
     counts = cut.select(
-        "doc_id",
+        "document", "doc_id",
         n_words.cast("long").alias("n_words"),
         (F.length("text") - F.regexp_count("text", F.lit(SPACE))).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
@@ -97,7 +97,7 @@ def measured(docs: DataFrame) -> DataFrame:
     )
     per_word, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     return counts.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "lines.n_dup_lines", "n_repeat_words",
+        "document", "doc_id", "n_words", "word_chars", "n_symbols", "lines.n_dup_lines", "n_repeat_words",
         (F.col("word_chars") / per_word).alias("mean_word_length"),
         (F.col("n_symbols") / per_word).alias("symbols_per_word"),
         (F.col("exclamations") / per_word).alias("exclamations_per_word"),
@@ -123,7 +123,7 @@ def quality_verdicts(docs: DataFrame, rules: list[tuple[str, float | None, float
     """Per document the measures, ``base_failed`` (too short or too repetitive) and ``kept``.
 
     A null text counts as empty, and an empty text fails. Repeated rows get a verdict each; columns
-    other than doc_id and text are ignored.
+    other than doc_id and text stay as they are, within ``document``.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return measured(docs).withColumn("base_failed", failed).withColumn(
@@ -132,4 +132,4 @@ def quality_verdicts(docs: DataFrame, rules: list[tuple[str, float | None, float
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Quality verdicts of the whole documents table."""
-    return quality_verdicts(documents(spark, root))
+    return quality_verdicts(documents(spark, root)).drop("document")
