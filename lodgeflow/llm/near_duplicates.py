@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.storage import documents, stored
@@ -218,7 +218,10 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame) -> DataFrame
     buckets = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("head")).where("n > 1")
     shares = stored(spark, banded.join(buckets, "bucket").groupBy("doc_id", "head").agg(F.sum("n").alias("weight")),
                     "shared-buckets")
-    families = connected_components(shares.where("doc_id <> head"), "doc_id", "head").select(
+    # A document ties the heads of its buckets together; a large group has many documents but few heads.
+    least = F.min("head").over(Window.partitionBy("doc_id"))
+    ties = shares.select(F.explode(F.array("doc_id", "head")).alias("src"), least.alias("dst")).where("src <> dst").distinct()
+    families = connected_components(ties).select(
         F.col("vertex").alias("doc_id"), F.col("component").alias("family"))
     weights = shares.groupBy("doc_id").agg(F.sum("weight").alias("weight"))
     members = stored(spark, families.join(weights, "doc_id"), "families")
