@@ -59,13 +59,17 @@ class WordTokens(dict):
             self.clear()
         if _MARKED.fullmatch(word):
             ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        elif word.isascii() and word.isalpha():
+            # Normalising and splitting leave plain lower-case words as they are, so merging is all there is to do.
+            ids = self._packed([token.id for token in self.tokenizer.model.tokenize(word.lower())])
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
+            ids = self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
+    def _packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, f"<u{self.width}").tobytes()
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) + END_ID.to_bytes(self.width, "little")
 
