@@ -13,6 +13,8 @@ de-duplicating aggregation gives the same survivors with a smaller shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,12 @@ from lodgeflow.functions.values import all_present, present_or_null
 TYPED_KEY = ("listing_id", "host_id", "neighbourhood_name", "room_type", "minimum_nights", "rating_exact")
 
 
-def extract_listings(raw: DataFrame) -> DataFrame:
-    """The six loaded fields, untouched, with the row's file position.
+def extract_listings(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The six loaded fields, untouched, with the row's file position and any ``extra`` columns.
 
     Columns are bound by name; a missing required column is an error.
     """
-    needed = S.RAW_FIELDS + S.POSITION_FIELDS
+    needed = [*S.RAW_FIELDS, *S.POSITION_FIELDS, *extra]
     absent = [c for c in needed if c not in raw.columns]
     if absent:
         raise ValueError(f"snapshot rows lack required columns: {absent}")
@@ -37,6 +39,7 @@ def extract_listings(raw: DataFrame) -> DataFrame:
         F.col("snapshot_date").cast("date").alias("snapshot_date"),
         F.col("source_file").cast("string").alias("source_file"),
         F.col("source_line").cast("bigint").alias("source_line"),
+        *extra,
     )
 
 
@@ -65,17 +68,47 @@ TYPED_NAMES = dict(zip(S.RAW_FIELDS, ("listing_id", "host_id", "neighbourhood_na
                                       "rating_exact")))
 
 
+def _is_junk(raw: str) -> Column:
+    """Whether a present field holds text that is no number of its type."""
+    text = present_or_null(F.col(raw))
+    return text.isNotNull() & text.try_cast(LISTING_TYPES[raw]).isNull()
+
+
+def _number(text: Column, raw: str) -> Column:
+    """The typed value; text that is no number fails the job, whatever the session's ANSI setting."""
+    value = text.try_cast(LISTING_TYPES[raw])
+    error = F.raise_error(F.concat(F.lit(f"{raw} is not a number: "), text)).cast(LISTING_TYPES[raw])
+    return F.when(text.isNull() | value.isNotNull(), value).otherwise(error)
+
+
+def kept_rows(required: list[str], rating_optional: bool = False) -> Column:
+    """Whether a raw row passes all rules, as one ordered decision.
+
+    Types are checked before rooms and ranges. As branches of one CASE the optimiser cannot reorder
+    them, so junk numbers fail the job also in rows that a later rule would drop.
+    """
+    numbers = [raw for raw, kind in LISTING_TYPES.items() if kind != "string"]
+    junk = reduce(lambda a, b: a | b, [_is_junk(raw) for raw in numbers])
+    nights, rating = (present_or_null(F.col(raw)).try_cast(LISTING_TYPES[raw])
+                      for raw in ("minimum_nights", "review_scores_rating"))
+    rules = accepted_room(F.col("room_type")) & in_range(nights, F.coalesce(rating, F.lit(1)) if rating_optional else rating)
+    shown = F.concat_ws(", ", *numbers)
+    return F.when(~all_present(required), F.lit(False)).when(
+        junk, F.raise_error(F.concat(F.lit(f"not a number in one of {', '.join(numbers)}: "), shown)).cast("boolean")
+    ).otherwise(rules)
+
+
 def typed_columns(guard: Column | None = None) -> list[Column]:
     """Typed versions of the six raw fields; NULL where missing or where ``guard`` is false.
 
-    Casting runs under ANSI rules, so present text that is not a number fails the job.
+    Present text that is not a number fails the job.
     """
 
     def typed(raw: str) -> Column:
         c = present_or_null(F.col(raw))
         if guard is not None:
             c = F.when(guard, c)
-        return c.cast(LISTING_TYPES[raw]).alias(TYPED_NAMES[raw])
+        return (c if LISTING_TYPES[raw] == "string" else _number(c, raw)).alias(TYPED_NAMES[raw])
 
     return [typed(raw) for raw in S.RAW_FIELDS]
 
@@ -93,28 +126,27 @@ def in_range(nights: Column, rating_exact: Column) -> Column:
     return (nights != 0) & (rating_exact >= 1) & (rating_exact <= 5)
 
 
-def passes_rules(df: DataFrame) -> Column:
-    return accepted_room(df["room_type"]) & in_range(df["minimum_nights"], df["rating_exact"])
-
-
 def rounded_rating(rating_exact: Column) -> Column:
     """Half-up rounding to the stored ``decimal(4,2)``."""
     return rating_exact.cast(S.RATING)
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
-    """Valid typed listing rows, one per surviving raw row, keyed by file position."""
-    typed = type_listings(extract_listings(raw))
+def clean_listings(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Valid typed listing rows, one per surviving raw row, keyed by file position.
+
+    ``extra`` raw columns come along, as the surviving row has them.
+    """
+    extracted = extract_listings(raw, extra).where(kept_rows(S.RAW_FIELDS))
     # One hash partitioning on listing_id serves this de-duplication and every later grouping or
     # window keyed by listing (effective rows, version history, hand-overs) without another shuffle.
-    valid = typed.where(passes_rules(typed)).repartition("listing_id")
+    valid = extracted.select(*typed_columns(), *S.POSITION_FIELDS, *extra).repartition("listing_id")
     kept = valid.groupBy("source_file", "snapshot_date", *TYPED_KEY).agg(
-        F.min("source_line").alias("source_line")
+        F.min("source_line").alias("source_line"), *[F.min_by(c, "source_line").alias(c) for c in extra]
     )
     return kept.select(
         "listing_id", "host_id", "neighbourhood_name", "room_type", "minimum_nights",
         rounded_rating(F.col("rating_exact")).alias("review_scores_rating"),
-        "snapshot_date", "source_file", "source_line",
+        "snapshot_date", "source_file", "source_line", *extra,
     )
 
 
@@ -180,13 +212,7 @@ def impute_mean_rating(raw: DataFrame) -> DataFrame:
     """
     ex = extract_listings(raw)
     five = [c for c in S.RAW_FIELDS if c != "review_scores_rating"]
-    typed = ex.where(all_present(five)).select(*typed_columns(), *S.POSITION_FIELDS)
-    rating = F.col("rating_exact")
-    valid = typed.where(
-        accepted_room(F.col("room_type"))
-        & (F.col("minimum_nights") != 0)
-        & (rating.isNull() | ((rating >= 1) & (rating <= 5)))
-    )
+    valid = ex.where(kept_rows(five, rating_optional=True)).select(*typed_columns(), *S.POSITION_FIELDS)
     kept = valid.groupBy("source_file", "snapshot_date", *TYPED_KEY).agg(
         F.min("source_line").alias("source_line")
     )
@@ -196,7 +222,8 @@ def impute_mean_rating(raw: DataFrame) -> DataFrame:
     fill = round_div(
         (F.col("rating_total") * F.lit(10**18)).cast("decimal(38,0)"), F.col("rated"), scale=2, num_scale=18
     ).cast(S.RATING)
-    joined = kept.join(means, "source_file", "inner")
+    # One row per landed file: bounded by the number of loads, and too few keys to shuffle on.
+    joined = kept.join(F.broadcast(means), "source_file", "inner")
     imputed = F.col("rating_exact").isNull()
     return joined.where(~imputed | (F.col("rated") > 0)).select(
         "listing_id", "host_id", "neighbourhood_name", "room_type", "minimum_nights",

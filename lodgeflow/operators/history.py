@@ -19,12 +19,12 @@ from lodgeflow.functions.exact import mean_of_cents, percent_of, round_div, weig
 from lodgeflow.operators.reports import _period_rows, _short_and_total
 
 
-def effective_rows(clean: DataFrame) -> DataFrame:
+def effective_rows(clean: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per (snapshot_date, listing_id): the clean row with the highest source_line."""
-    order = F.struct("source_line", "source_file")
+    order, values = F.struct("source_line", "source_file"), [*S.LISTING_VALUES, *extra]
     return clean.groupBy("snapshot_date", "listing_id").agg(
-        F.max_by(F.struct(*S.LISTING_VALUES), order).alias("v")
-    ).select("snapshot_date", "listing_id", *[F.col(f"v.{c}").alias(c) for c in S.LISTING_VALUES])
+        F.max_by(F.struct(*values), order).alias("v")
+    ).select("snapshot_date", "listing_id", *[F.col(f"v.{c}").alias(c) for c in values])
 
 
 def snapshot_calendar(dates: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def neighbourhood_listing_growth(eff: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def _staged_flags(staged: DataFrame) -> DataFrame:
-    return staged.select("listing_id", F.col("host_id").alias("staged_host_id")).dropDuplicates(["listing_id"])
+    return staged.select("listing_id", F.col("host_id").alias("staged_host_id"), F.lit(True).alias("staged")).dropDuplicates(["listing_id"])
 
 
 def new_and_dropped_listings(eff: DataFrame, staged: DataFrame, dates: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def new_and_dropped_listings(eff: DataFrame, staged: DataFrame, dates: DataFrame
          .join(F.broadcast(cal), "snapshot_date")
          .withColumn("seen_before", F.lag("snapshot_date").over(w))
          .withColumn("seen_after", F.lead("snapshot_date").over(w)))
-    staged_flag = F.col("staged_host_id").isNotNull()
+    staged_flag = F.col("staged").isNotNull()
     later = F.col("prev_date").isNotNull()
     in_prev = F.coalesce(F.col("seen_before") == F.col("prev_date"), F.lit(False))
     new = later & F.col("seen_before").isNull() & ~staged_flag

@@ -7,16 +7,17 @@ collected. ``root`` holds ``<table>.parquet`` folders (see ``lodgeflow.sources.t
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas as S
 from lodgeflow.functions.tokens import DEFAULT_SECRET, keyed_token
-from lodgeflow.operators import cleaning, graph, history, integrity, profile, reports
+from lodgeflow.operators import attributes, cleaning, graph, history, integrity, profile, reports
 from lodgeflow.plans import load
-from lodgeflow.plans.store import TableStore
-from lodgeflow.session import work_dir
+from lodgeflow.plans.store import TableStore, Version
+from lodgeflow.session import checkpoint_dir, work_dir
 from lodgeflow.sources import csv_files, jdbc
 from lodgeflow.sources.tables import read_snapshot_rows, read_stored, read_table
 
@@ -202,6 +203,24 @@ def approx_frequent_hosts(spark: SparkSession, root: str) -> DataFrame:
     return profile.frequent_hosts(read_snapshot_rows(spark, root))
 
 
+# Figures from raw fields beyond the six loaded ones --------------------------
+
+def price_by_room_type_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return attributes.price_by_room_type_by_snapshot(read_snapshot_rows(spark, root))
+
+
+def license_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return attributes.license_coverage(read_snapshot_rows(spark, root))
+
+
+def superhost_share(spark: SparkSession, root: str) -> DataFrame:
+    return attributes.superhost_share(read_snapshot_rows(spark, root))
+
+
+def host_churn_by_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
+    return attributes.host_churn_by_neighbourhood(read_snapshot_rows(spark, root), read_table(spark, root, S.STAGED))
+
+
 # Integrity of the stored tables -------------------------------------------
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -235,15 +254,34 @@ def keyed_host_tokens(spark: SparkSession, root: str, secret: str = DEFAULT_SECR
 
 # Loads onto a versioned store ----------------------------------------------
 #
-# These jobs keep their state in a fresh store under the session's shared
-# checkpoint folder, seeded with the stored tables found in ``root``.
+# These jobs keep their state in a store under the session's shared checkpoint
+# folder, seeded with the stored tables found in ``root``. Host tokens drawn for
+# the same input are shared, so running a load again yields identical tables.
+
+def _input_folder(spark: SparkSession, root: str, purpose: str) -> str:
+    """A folder that every run over the same input files finds again."""
+    files = sorted({*read_snapshot_rows(spark, root).inputFiles(), *read_table(spark, root, S.HOST_TOKENS).inputFiles()})
+    return f"{checkpoint_dir(spark)}/lodgeflow-{purpose}-{hashlib.sha256(chr(10).join(files).encode()).hexdigest()[:16]}"
+
 
 def _store(spark: SparkSession, root: str, purpose: str) -> TableStore:
-    store = TableStore(spark, work_dir(spark, purpose))
+    store = TableStore(spark, work_dir(spark, purpose), _input_folder(spark, root, "tokens"))
     store.seed(root)
     return store
 
 
+def _replayed(spark: SparkSession, root: str) -> tuple[TableStore, list[Version]]:
+    """Replays all snapshots; goes on with a replay of the same input that was stopped, but never reuses a finished one."""
+    folder, run = _input_folder(spark, root, "replay"), 1
+    dates = set(history.snapshot_dates(read_snapshot_rows(spark, root)))
+    while True:
+        store = TableStore(spark, f"{folder}/run-{run}", _input_folder(spark, root, "tokens"))
+        store.seed(root)
+        if dates - {v.snapshot_date for v in load.lineage(store) if v.action == "load"} or not dates:
+            return store, load.replay_history(store, read_snapshot_rows(spark, root))
+        run += 1
+
+
 def normalise_listings(spark: SparkSession, root: str, d: dt.date | None = None) -> DataFrame:
     """Merges snapshot ``d`` (default the earliest) into the six tables; returns the new fact."""
     raw = read_snapshot_rows(spark, root)
@@ -260,8 +298,7 @@ def refresh_snapshot(spark: SparkSession, root: str, d: dt.date | None = None) -
 
 def replay_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     """Loads every landed snapshot in date order onto the stored tables; returns the final fact."""
-    store = _store(spark, root, "replay")
-    load.replay_history(store, read_snapshot_rows(spark, root))
+    store, _ = _replayed(spark, root)
     return store.tables()[S.FACTS]
 
 
@@ -274,9 +311,7 @@ def rollback_last_load(spark: SparkSession, root: str, d: dt.date | None = None)
 
 def top_neighbourhoods_after_each_load(spark: SparkSession, root: str) -> DataFrame:
     """The top-ten report as it read after each load of a full replay."""
-    store = _store(spark, root, "replay-top")
-    loads = load.replay_history(store, read_snapshot_rows(spark, root))
-    return load.top_after_each_load(store, loads)
+    return load.top_after_each_load(*_replayed(spark, root))
 
 
 def weekly_load_and_reports(spark: SparkSession, root: str, d: dt.date | None = None) -> DataFrame:

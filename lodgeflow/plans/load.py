@@ -4,8 +4,8 @@ A load cleans one landed snapshot, merges it into the current version of the
 six stored tables, writes the result to a new version folder, checks keys,
 columns and references, and only then publishes. Any failure publishes
 nothing and leaves the previous version readable. Random tokens for new
-hosts are drawn once per (base version, snapshot) and kept, so a rerun after
-a stop at any point rebuilds identical tables.
+hosts are drawn once and kept, so a rerun after a stop at any point rebuilds
+identical tables.
 """
 
 from __future__ import annotations
@@ -16,18 +16,17 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgeflow import schemas as S
-from lodgeflow.functions.tokens import DEFAULT_SECRET
 from lodgeflow.operators import cleaning, integrity, merge, reports
-from lodgeflow.operators.history import snapshot_dates
+from lodgeflow.operators.history import effective_rows, snapshot_dates
 from lodgeflow.plans.store import TableStore, Version
 from lodgeflow.sources.csv_files import read_report_lines, write_report_csv, write_text_csv
+from lodgeflow.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-TOKEN_ATTEMPTS = 5
-
 
 class LoadRejected(RuntimeError):
     """The new tables broke a key, column or reference rule; nothing was published."""
@@ -44,27 +43,66 @@ def _readable(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def persisted_new_tokens(store: TableStore, base: Version, load_tag: str, old_tokens: DataFrame,
-                         real_hosts: DataFrame, mode: str = "random", secret: str = DEFAULT_SECRET) -> DataFrame:
-    """Tokens for hosts the map lacks, drawn once per (base version, load) and then reused."""
-    spark = store.spark
-    key = f"base-{base.version:06d}-{load_tag}"
-    tokens_path = store.private_path("pending_tokens", key, "tokens")
-    marker = store.private_path("pending_tokens", key, "committed")
-    if not _readable(spark, marker):
-        for _ in range(TOKEN_ATTEMPTS):
-            merge.extend_pseudonyms(old_tokens, real_hosts, mode, secret).write.mode("overwrite").parquet(tokens_path)
-            fresh = spark.read.parquet(tokens_path)
-            repeated = fresh.groupBy("pseudo_host_id").count().where("count > 1").select("pseudo_host_id")
-            taken = fresh.join(old_tokens.select("pseudo_host_id"), "pseudo_host_id", "left_semi").select(
-                "pseudo_host_id")
-            if repeated.unionByName(taken).limit(1).count() == 0:
-                break
-        else:
-            raise RuntimeError("could not draw distinct host tokens")
-        spark.createDataFrame([(key,)], "load string").write.mode("overwrite").parquet(marker)
-    return spark.read.parquet(tokens_path).select(
-        F.col("pseudo_host_id").cast("string"), F.col("host_id").cast("bigint"))
+def persisted_new_tokens(store: TableStore, old_tokens: DataFrame, real_hosts: DataFrame, mode: str = "random",
+                         secret: str | None = None) -> DataFrame:
+    """Tokens for hosts the map lacks, drawn once per host and then reused by every rerun.
+
+    Random tokens are kept in a pool of the store's private folder: a load that stops, or is repeated
+    from the same tables, finds the tokens it drew before and only draws for hosts that have none.
+    """
+    if mode == "keyed":
+        if not secret:
+            raise ValueError("keyed host tokens need a secret")
+        return merge.extend_pseudonyms(old_tokens, real_hosts, mode, secret)
+    spark, pool = store.spark, store.pending_tokens
+    lacking = real_hosts.select("host_id").where("host_id IS NOT NULL").distinct().join(
+        old_tokens.select("host_id"), "host_id", "left_anti")
+
+    def drawn() -> DataFrame:
+        if not _readable(spark, pool):
+            return spark.createDataFrame([], S.TABLE_SCHEMAS[S.HOST_TOKENS])
+        rows = spark.read.schema(S.TABLE_SCHEMAS[S.HOST_TOKENS]).parquet(pool)
+        # Two loads at once may draw for the same host; the smaller token then counts for both.
+        return rows.groupBy("host_id").agg(F.min("pseudo_host_id").alias("pseudo_host_id"))
+
+    merge.extend_pseudonyms(drawn(), lacking, mode).select("pseudo_host_id", "host_id").write.mode("append").parquet(pool)
+    return drawn().join(lacking, "host_id", "left_semi").select("pseudo_host_id", "host_id")
+
+
+LATEST, FIRST_SEEN = "latest_rows", "first_hosts"
+LATEST_SCHEMA = T.StructType([T.StructField("listing_id", T.LongType()), T.StructField("snapshot_date", T.DateType())]
+                             + [f for f in S.STAGED_SCHEMA.fields if f.name != "listing_id"])
+FIRST_SCHEMA = T.StructType([T.StructField("listing_id", T.LongType()), T.StructField("first_date", T.DateType()),
+                             T.StructField("first_host", T.LongType())])
+
+
+def remember_snapshots(store: TableStore, number: int, base: Version, eff: DataFrame,
+                       dates: list[dt.date]) -> tuple[DataFrame, DataFrame]:
+    """Writes, beside the version's tables, the latest row and the first host of every listing loaded so far.
+
+    ``eff`` holds the effective rows of the snapshots in ``dates``, replacing what was known of them.
+    These tables tell which snapshot a stored value came from, so a file that lands late never
+    overrides a later one, whichever kind of load brought that.
+    """
+
+    def known(name: str, schema: T.StructType) -> DataFrame:
+        path = table_path(base.location, name)
+        return store.spark.read.schema(schema).parquet(path) if _readable(store.spark, path) else (
+            store.spark.createDataFrame([], schema))
+
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        path = table_path(store.new_location(number), name)
+        rows.write.mode("overwrite").parquet(path)
+        return store.spark.read.schema(rows.schema).parquet(path)
+
+    values = LATEST_SCHEMA.fieldNames()[1:]
+    latest = known(LATEST, LATEST_SCHEMA).where(~F.col("snapshot_date").isin(dates)).unionByName(
+        eff.select("listing_id", *values)).groupBy("listing_id").agg(
+        F.max_by(F.struct(*values), "snapshot_date").alias("v")).select("listing_id", "v.*")
+    first = known(FIRST_SEEN, FIRST_SCHEMA).where(~F.col("first_date").isin(dates)).unionByName(
+        eff.select("listing_id", F.col("snapshot_date").alias("first_date"), F.col("host_id").alias("first_host"))
+    ).groupBy("listing_id").agg(F.min(F.struct("first_date", "first_host")).alias("v")).select("listing_id", "v.*")
+    return tuple(in_parallel(lambda: written(LATEST, latest), lambda: written(FIRST_SEEN, first)))
 
 
 def check_before_publish(tables: dict[str, DataFrame]) -> None:
@@ -82,7 +120,7 @@ def in_parallel(*steps):
 
 
 def load_snapshot(store: TableStore, raw: DataFrame, d: dt.date, keep_csv: bool = True,
-                  check: bool = True, token_mode: str = "random", secret: str = DEFAULT_SECRET) -> Version:
+                  check: bool = True, token_mode: str = "random", secret: str | None = None) -> Version:
     """Cleans snapshot ``d`` of ``raw`` and publishes it onto the store's current version.
 
     Each new table is written once and read back before the next step uses
@@ -99,7 +137,8 @@ def load_snapshot(store: TableStore, raw: DataFrame, d: dt.date, keep_csv: bool
     backups = store.private_path("batches", f"snapshot_date={d.isoformat()}")
     try:
         steps = [lambda: store.write_table(
-            number, S.STAGED, merge.upsert_replace(old[S.STAGED], merge.latest_per_key(clean)))]
+            number, S.STAGED, merge.upsert_replace(old[S.STAGED], merge.latest_per_key(clean))),
+            lambda: remember_snapshots(store, number, base, effective_rows(clean), [d])]
         if keep_csv:
             steps.append(lambda: write_text_csv(cleaning.extract_listings(batch), f"{backups}/extracted"))
             steps.append(lambda: write_text_csv(clean, f"{backups}/cleaned"))
@@ -113,8 +152,7 @@ def load_snapshot(store: TableStore, raw: DataFrame, d: dt.date, keep_csv: bool
     new[S.REAL_HOSTS], new[S.NEIGHBOURHOODS], fresh = in_parallel(
         lambda: store.write_table(number, S.REAL_HOSTS, real_rows),
         lambda: store.write_table(number, S.NEIGHBOURHOODS, merge.extend_dimension(old[S.NEIGHBOURHOODS], staged)),
-        lambda: persisted_new_tokens(store, base, f"snapshot-{d.isoformat()}", old[S.HOST_TOKENS], real_rows,
-                                     token_mode, secret),
+        lambda: persisted_new_tokens(store, old[S.HOST_TOKENS], real_rows, token_mode, secret),
     )
     tokens = old[S.HOST_TOKENS].unionByName(fresh)
     new[S.HOST_TOKENS], new[S.PSEUDO_HOSTS], new[S.FACTS] = in_parallel(
@@ -151,7 +189,7 @@ def lineage(store: TableStore) -> list[Version]:
 
 
 def replay_history(store: TableStore, raw: DataFrame, token_mode: str = "random",
-                   secret: str = DEFAULT_SECRET) -> list[Version]:
+                   secret: str | None = None) -> list[Version]:
     """Loads every snapshot in date order, each onto the previous result; resumes after a stop."""
     done = {v.snapshot_date for v in lineage(store) if v.action == "load"}
     for d in snapshot_dates(raw):

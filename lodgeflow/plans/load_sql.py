@@ -44,6 +44,11 @@ fact AS (
   JOIN dim dm ON dm.neighbourhood_name = s.neighbourhood_name
   JOIN tokens t ON t.host_id = s.host_id
   LEFT JOIN listing_facts f ON f.listing_id = s.listing_id
+  UNION ALL
+  SELECT listing_id, pseudo_host_id, neighbourhood_id, room_type, minimum_nights, review_scores_rating
+  FROM listing_facts WHERE listing_id NOT IN (
+    SELECT s.listing_id FROM staged s JOIN dim dm ON dm.neighbourhood_name = s.neighbourhood_name
+    JOIN tokens t ON t.host_id = s.host_id)
 )"""
 
 NORMALISE_EARLIEST_KEYED_SQL = _LOAD_CTES + """

@@ -8,8 +8,11 @@ header's names, never by position.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgeflow import schemas as S
 
@@ -35,36 +38,50 @@ WRITE_OPTIONS = {
 }
 
 
+def _headers(spark: SparkSession, root: str, pattern: str) -> dict[tuple[str, ...], list[str]]:
+    """The files below root by the columns their headers name; only the first record of each is read."""
+    paths = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+             .load(root).select("path").collect())
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in sorted(row.path for row in paths):
+        first = spark.read.options(**READ_OPTIONS).option("header", "true").csv(path)
+        by_header.setdefault(tuple(first.columns), []).append(path)
+    return by_header
+
+
 def scan_csv_snapshot(spark: SparkSession, root: str, pattern: str = "*.csv.gz") -> DataFrame:
     """Reads (gzipped) snapshot CSV files under ``root`` as text, binding fields by header name.
 
-    Files may list their columns in different orders. Each record is read as
-    an array of fields; each file's header row, found per file in one small
-    aggregation, maps names to positions. ``source_file`` is the path below
-    ``root``, ``source_line`` the record number after the header (from 1).
-    Gzipped files do not split, so parallelism comes from the number of files.
+    Files may differ in the number and order of their columns: those with the same header are read
+    together, with that header as schema. A file that lacks a loaded column is an error; ``name`` and
+    ``description`` may be absent. ``source_file`` is the path below ``root``, ``source_line`` the
+    record number after the header (from 1). Gzipped files do not split, so parallelism comes from
+    the number of files.
     """
-    raw = (spark.read.options(**READ_OPTIONS).option("header", "false")
-           .option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).csv(root))
-    fields = F.array(*[F.col(c) for c in raw.columns])
-    # Rows of one file are read in order by one task, so the id grows with the record number.
-    recs = raw.select(fields.alias("fields"), F.col("_metadata.file_path").alias("path"),
-                      F.monotonically_increasing_id().alias("seq"))
-    heads = recs.groupBy("path").agg(F.min_by("fields", "seq").alias("header"), F.min("seq").alias("first_seq"))
-    body = recs.join(heads, "path").where(F.col("seq") > F.col("first_seq"))
-    base = root.split("://")[-1].rstrip("/")
-    rel = F.regexp_extract(F.col("path"), "\\Q" + base + "\\E/(.*)$", 1)
-
-    def field(name: str):
-        pos = F.array_position(F.col("header"), F.lit(name))
-        return F.when(pos > 0, F.coalesce(F.element_at(F.col("fields"), pos.cast("int")), F.lit("")))
-
     names = ["id", "name", "description", *S.RAW_FIELDS[1:]]
-    return body.select(
-        rel.alias("source_file"),
-        (F.col("seq") - F.col("first_seq")).alias("source_line"),
-        *[field(n).alias(n) for n in names],
-    )
+    parts = []
+    for header, paths in _headers(spark, root, pattern).items():
+        absent = [c for c in S.RAW_FIELDS if c not in header]
+        if absent:
+            raise ValueError(f"{paths[0]} lacks required columns: {absent}")
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        rows = spark.read.options(**READ_OPTIONS).option("header", "true").schema(schema).csv(paths)
+        fields = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) if c in header else F.lit(None).cast("string").alias(c)
+                  for c in names]
+        # Rows of one file are read in order by one task, so the id grows by one with each record.
+        parts.append(rows.select(F.col("_metadata.file_path").alias("path"),
+                                 F.monotonically_increasing_id().alias("seq"), *fields))
+    if not parts:
+        raise ValueError(f"no file below {root} matches {pattern}")
+    recs = reduce(DataFrame.unionByName, parts)
+    heads = recs.groupBy("path").agg(F.min("seq").alias("first_seq"))
+    # Paths are percent-encoded; a plus sign stands for itself in them.
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    base = root.split("://")[-1].rstrip("/")
+    # One row per file, so the first ids go to every task and no record is shuffled.
+    return recs.join(F.broadcast(heads), "path").select(
+        F.regexp_extract(path, "\\Q" + base + "\\E/(.*)$", 1).alias("source_file"),
+        (F.col("seq") - F.col("first_seq") + 1).alias("source_line"), *names)
 
 
 def landed_csv_rows(spark: SparkSession, root: str, pattern: str = "*.csv.gz") -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas as S
+from lodgeflow.functions.tokens import DEFAULT_SECRET
 from lodgeflow.operators import cleaning, reports
 from lodgeflow.plans import load
 from lodgeflow.plans.store import TableStore
@@ -84,11 +85,9 @@ def test_first_load_then_second(spark, raw, scratch_dir):
 def test_rerun_after_stop_reuses_tokens(spark, raw, scratch_dir):
     store = TableStore(spark, scratch_dir)
     store.init_empty()
-    base = store.current()
-    load.persisted_new_tokens(store, base, f"snapshot-{D1.isoformat()}", store.tables()[S.HOST_TOKENS],
-                         spark.createDataFrame([(10,), (11,), (13,)], "host_id long"))
-    drawn = {r.host_id: r.pseudo_host_id for r in spark.read.parquet(
-        store.private_path("pending_tokens", f"base-000001-snapshot-{D1.isoformat()}", "tokens")).collect()}
+    fresh = load.persisted_new_tokens(store, store.tables()[S.HOST_TOKENS],
+                                      spark.createDataFrame([(10,), (11,), (13,)], "host_id long"))
+    drawn = {r.host_id: r.pseudo_host_id for r in fresh.collect()}
     load.refresh_snapshot(store, raw, D1)
     published = _table(store, S.HOST_TOKENS, "host_id")
     assert {h: t.pseudo_host_id for h, t in published.items()} == drawn
@@ -144,7 +143,7 @@ def test_keyed_load_matches_sql(spark, scratch_dir, scale):
     store = TableStore(spark, scratch_dir)
     store.seed(root)
     raw = read_snapshot_rows(spark, root)
-    v = load.load_snapshot(store, raw, load.earliest_snapshot(raw), token_mode="keyed")
+    v = load.load_snapshot(store, raw, load.earliest_snapshot(raw), token_mode="keyed", secret=DEFAULT_SECRET)
     assert_same(store.tables(v)[S.FACTS], duck(root), NORMALISE_EARLIEST_KEYED_SQL)
 
 
@@ -185,7 +184,7 @@ def test_keyed_replay_matches_closed_form(spark, scratch_dir):
     root = scale_dir("sf0.001")
     store = TableStore(spark, scratch_dir)
     store.seed(root)
-    load.replay_history(store, read_snapshot_rows(spark, root), token_mode="keyed")
+    load.replay_history(store, read_snapshot_rows(spark, root), token_mode="keyed", secret=DEFAULT_SECRET)
     assert_same(store.tables()[S.FACTS], duck(root), REPLAY_KEYED_SQL)
 
 
