@@ -6,9 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for. Shuffle partitions should be sized so one
-# partition fits comfortably in executor memory at the target data size; AQE
-# coalesces small ones and splits skewed join partitions at run time.
+# Settings the jobs are tuned for. Set spark.sql.shuffle.partitions so that one
+# partition holds 100 to 200 MB of the largest shuffle (about 10,000 for 1 to 2 TB);
+# AQE coalesces small ones and splits skewed join partitions at run time.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
