@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas as S
@@ -186,20 +186,21 @@ def quarantine_rejected_rows(raw: DataFrame) -> DataFrame:
     typed = [c.alias("t_" + name) for c, name in zip(typed_columns(guard=ok), TYPED_KEY)]
     key = ["t_" + name for name in TYPED_KEY]
     rows = ex.select(*S.RAW_FIELDS, *S.POSITION_FIELDS, ok.alias("present"), *typed)
-    present = rows.where("present")
-    firsts = present.groupBy("source_file", *key).agg(F.min("source_line").alias("first_line"))
-    judged = present.join(firsts, ["source_file", *key], "inner")
+    # One shuffle and sort finds the first of equal rows and repeated positions. Rows with a missing
+    # value have no typed values, so each gets its own line as key instead of all sharing one.
+    equal = Window.partitionBy("source_file", F.when(~F.col("present"), F.col("source_line")), *key).orderBy("source_line")
+    judged = rows.withColumn("first_line", F.min("source_line").over(equal)).withColumn(
+        "copy", F.coalesce(F.lag("source_line").over(equal) == F.col("source_line"), F.lit(False)))
     rating = F.col("t_rating_exact")
     reason = (
-        F.when(F.col("source_line") > F.col("first_line"), F.lit("duplicate"))
+        F.when(~F.col("present"), F.lit("missing_value"))
+        .when(F.col("source_line") > F.col("first_line"), F.lit("duplicate"))
         .when(~accepted_room(F.col("t_room_type")), F.lit("room_type"))
         .when(F.col("t_minimum_nights") == 0, F.lit("zero_nights"))
         .when((rating < 1) | (rating > 5), F.lit("rating_range"))
     )
     out_cols = ["source_file", "source_line", "snapshot_date", *S.RAW_FIELDS, "reason"]
-    dropped_present = judged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*out_cols)
-    dropped_missing = rows.where(~F.col("present")).withColumn("reason", F.lit("missing_value")).select(*out_cols)
-    return dropped_missing.unionByName(dropped_present).dropDuplicates(["source_file", "source_line"])
+    return judged.withColumn("reason", reason).where("reason IS NOT NULL AND NOT copy").select(*out_cols)
 
 
 def impute_mean_rating(raw: DataFrame) -> DataFrame:

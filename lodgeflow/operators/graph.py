@@ -45,6 +45,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
 def handover_components(changes: DataFrame) -> DataFrame:
     """Groups hosts linked by listings passing between them, directly or through chains."""
+    folder = work_dir(changes.sparkSession, "handovers")
+    changes.select("previous_host_id", "host_id", "listing_id").write.parquet(folder)
+    changes = changes.sparkSession.read.parquet(folder)
     comp = connected_components(changes, "previous_host_id", "host_id")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     listings = changes.join(comp.withColumnRenamed("vertex", "host_id"), "host_id").groupBy("component").agg(

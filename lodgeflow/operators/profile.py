@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,13 +45,12 @@ def landing_audit(raw: DataFrame, stale_days: int = STALE_DAYS) -> DataFrame:
         F.sum("stale_rows").cast("bigint").alias("stale_rows"),
         F.count("id").cast("bigint").alias("distinct_ids"),
     )
-    # One row per snapshot date: the earliest landing of any of its files.
-    per_date = files.groupBy("snapshot_date").agg(F.min("landed_at").alias("first_landing"))
-    later = Window.orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)
-    per_date = per_date.withColumn("later_first_landing", F.min("first_landing").over(later))
-    return files.join(per_date, "snapshot_date").select(
+    # One row per file, so a single window over all of them is small. Later dates come first in it.
+    later = Window.orderBy(-F.unix_date("snapshot_date")).rangeBetween(Window.unboundedPreceding, -1)
+    first_later = F.min(F.when(F.col("snapshot_date").isNotNull(), F.col("landed_at"))).over(later)
+    return files.select(
         "source_file", "snapshot_date", "landed_at", "rows", "stale_rows",
-        F.coalesce(F.col("later_first_landing") < F.col("landed_at"), F.lit(False)).alias("out_of_order"),
+        F.coalesce(first_later < F.col("landed_at"), F.lit(False)).alias("out_of_order"),
         "distinct_ids",
     )
 
@@ -76,15 +73,8 @@ def stale_staged_listings(staged: DataFrame, clean: DataFrame, raw: DataFrame) -
         "listing_id", *S.LISTING_VALUES, F.coalesce(F.col("seen_raw"), F.lit(False)).alias("seen_raw"))
 
 
-def fold_text(name: str | None) -> str | None:
-    """NFC normalisation, then edge white space removed, then Unicode upper case."""
-    if name is None:
-        return None
-    return unicodedata.normalize("NFC", name).strip().upper()
-
-
 def fold_name(names: Column) -> Column:
-    """Vectorised ``fold_text``; the function ships to executors by value, needing no install there."""
+    """NFC form, edge white space removed, then upper case; the function ships to executors by value, needing no install there."""
 
     def fold(values: pd.Series) -> pd.Series:
         import unicodedata as ud
@@ -117,7 +107,7 @@ def neighbourhood_name_variants(clean: DataFrame, dim: DataFrame) -> DataFrame:
     return g.where(F.size("spellings") >= 2).select("folded_name", "spellings", "dimension_ids", "clean_rows")
 
 
-def approx_distinct_listings_by_snapshot(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_listings_by_snapshot(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Per snapshot: exact rows and HyperLogLog++ estimates of distinct listing and host id texts."""
     return raw.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),

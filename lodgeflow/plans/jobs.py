@@ -49,13 +49,13 @@ def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every dropped raw row with its reason, written beside the clean rows, one folder per snapshot."""
+    """Every dropped raw row with its reason, written beside the clean rows and read back."""
     raw = read_snapshot_rows(spark, root)
     out = work_dir(spark, "batches")
     rejected = cleaning.quarantine_rejected_rows(raw)
     csv_files.write_by_snapshot(_clean(spark, root), f"{out}/cleaned")
-    csv_files.write_by_snapshot(rejected, f"{out}/quarantine")
-    return rejected
+    rejected.write.parquet(f"{out}/quarantine")
+    return spark.read.schema(rejected.schema).parquet(f"{out}/quarantine")
 
 
 def impute_mean_rating(spark: SparkSession, root: str) -> DataFrame:

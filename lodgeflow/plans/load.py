@@ -150,21 +150,22 @@ def load_snapshot(store: TableStore, raw: DataFrame, d: dt.date, keep_csv: bool
     # Real hosts, the extended dimension and the new tokens depend only on staging and the old tables.
     real_rows = merge.insert_missing(old[S.REAL_HOSTS], staged, "host_id")
     new[S.REAL_HOSTS], new[S.NEIGHBOURHOODS], fresh = in_parallel(
-        lambda: store.write_table(number, S.REAL_HOSTS, real_rows),
+        lambda: store.extend_table(base, number, S.REAL_HOSTS, merge.missing_rows(old[S.REAL_HOSTS], staged, "host_id")),
         lambda: store.write_table(number, S.NEIGHBOURHOODS, merge.extend_dimension(old[S.NEIGHBOURHOODS], staged)),
         lambda: persisted_new_tokens(store, old[S.HOST_TOKENS], real_rows, token_mode, secret),
     )
     tokens = old[S.HOST_TOKENS].unionByName(fresh)
     new[S.HOST_TOKENS], new[S.PSEUDO_HOSTS], new[S.FACTS] = in_parallel(
-        lambda: store.write_table(number, S.HOST_TOKENS, tokens),
-        lambda: store.write_table(number, S.PSEUDO_HOSTS, merge.publish_pseudonyms(old[S.PSEUDO_HOSTS], tokens)),
+        lambda: store.extend_table(base, number, S.HOST_TOKENS, fresh),
+        lambda: store.extend_table(base, number, S.PSEUDO_HOSTS, merge.missing_rows(
+            old[S.PSEUDO_HOSTS], tokens, "pseudo_host_id")),
         lambda: store.write_table(number, S.FACTS, merge.upsert_partial(
             old[S.FACTS], staged, new[S.NEIGHBOURHOODS], tokens)),
     )
     if check:
         check_before_publish(new)
     log.info("publishing version %s for snapshot %s", number, d)
-    return store.publish(number, store.new_location(number), base.version, d, "load")
+    return store.publish_load(base, number, d, "load")
 
 
 def earliest_snapshot(raw: DataFrame) -> dt.date:

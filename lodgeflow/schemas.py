@@ -48,7 +48,6 @@ LONG_TERM = "long-term"
 MAX_TEXT_LENGTH = 100
 
 RATING = T.DecimalType(4, 2)
-EXACT_RATING = T.DecimalType(38, 18)
 D5 = T.DecimalType(18, 5)
 
 STAGED_SCHEMA = T.StructType([
@@ -87,5 +86,5 @@ TABLE_SCHEMAS = {
     FACTS: FACT_SCHEMA,
 }
 
-CLEAN_COLUMNS = CLEAN_FIELDS + POSITION_FIELDS
-FACT_COLUMNS = tuple(f.name for f in FACT_SCHEMA.fields)
+# Tables that only ever gain rows.
+INSERT_ONLY_TABLES = (REAL_HOSTS, HOST_TOKENS, PSEUDO_HOSTS)

@@ -123,6 +123,26 @@ def test_rollback_restores_previous_tables(spark, raw, scratch_dir):
         load.rollback_last_load(store)
 
 
+def test_host_tables_gain_rows_without_a_rewrite(spark, raw, scratch_dir, monkeypatch):
+    from lodgeflow.plans import store as stores
+
+    monkeypatch.setattr(stores, "MOST_FOLDERS", 3)
+    store = TableStore(spark, scratch_dir)
+    store.init_empty()
+    counts = []
+    for d in (D1, D2, D1, D2):
+        v = load.load_snapshot(store, raw, d)
+        for name in S.INSERT_ONLY_TABLES:
+            written = spark.read.parquet(f"{v.location}/{name}.parquet").count()
+            counts.append((name, len(v.folders_of(name)), written, store.tables(v)[name].count()))
+    # Hosts 10, 11 and 13 come first, host 14 a week later; the third load finds three folders and merges them.
+    hosts = [c[1:] for c in counts if c[0] == S.REAL_HOSTS]
+    assert hosts == [(2, 3, 3), (3, 1, 4), (1, 4, 4), (2, 0, 4)]
+    assert [c[1:] for c in counts if c[0] == S.HOST_TOKENS] == hosts
+    assert [c[1:] for c in counts if c[0] == S.PSEUDO_HOSTS] == hosts
+    assert store.history() == TableStore(spark, scratch_dir).history()
+
+
 def test_replay_resumes(spark, raw, scratch_dir):
     store = TableStore(spark, scratch_dir)
     store.init_empty()

@@ -37,3 +37,11 @@ def test_snapshot_filter_reaches_the_scan(spark):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "EqualTo(snapshot_date" in scan
     assert "description" not in scan.split("ReadSchema")[1]
+
+
+def test_raw_rows_are_scanned_and_shuffled_once(spark):
+    from lodgeflow.operators import cleaning, profile
+
+    raw = read_snapshot_rows(spark, scale_dir("sf0.01"))
+    for result in (cleaning.quarantine_rejected_rows(raw), profile.landing_audit(raw)):
+        assert _plan(result).count("FileScan parquet") == 1
