@@ -37,38 +37,44 @@ END_ID = 1
 DICTIONARY_TEXTS = 500      # texts whose ids train the shared dictionary
 DICTIONARY_BYTES = 1 << 16
 CACHED_WORDS = 800_000      # per worker; a full cache starts anew
-_MARKED = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(f"([{_LETTERS}]+)([.,;:!?*#$%&|<>()]*)")
 
 
 class WordTokens(dict):
     """Ids of blank-separated words as the tokenizer gives them, remembered from text to text.
 
-    The vocabulary's rules never look beyond a blank, and letters and the full stop or comma after
-    them are split before merging, so a text's ids are those of its words, joined.
+    The vocabulary's rules never look beyond a blank, and letters and the symbols after them are
+    split before merging, so a text's ids are those of its words, joined.
     """
 
     def __init__(self, vocabulary: str):
         super().__init__()
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # How the vocabulary writes the bytes of the accented lower-case letters.
+        self.accented = {n: as_bytes.pre_tokenize_str(chr(n))[0][0] for n in range(0xDF, 0x100) if chr(n).isalpha()}
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if _MARKED.fullmatch(word):
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha():
-            # Normalising and splitting leave plain lower-case words as they are, so merging is all there is to do.
-            ids = self._packed([token.id for token in self.tokenizer.model.tokenize(word.lower())])
+        plain = _PLAIN.fullmatch(word)
+        if plain and plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        elif plain:
+            # Normalising and splitting leave lower-case letters as they are, so merging is all there is to do.
+            merged = self.tokenizer.model.tokenize(word.lower().translate(self.accented))
+            ids = self._packed([token.id for token in merged])
         else:
             ids = self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
     def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) + END_ID.to_bytes(self.width, "little")

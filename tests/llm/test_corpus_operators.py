@@ -149,6 +149,15 @@ def test_pieces_match_the_library(spark, docs, empty):
     assert pieces.with_pieces(empty, pieces.default_model()).count() == 0
 
 
+@pytest.mark.parametrize("word", ["É", "ÀÉÎõü", "ß", "Straße,", "l'été", "don't", "a'", "ÀB!!!", "a<|", "x<|endoftext|>",
+                                  "a÷b", "µ", "ªº", "e\u0301te\u0301", "les&&&", "12.5", "漢字"])
+def test_words_have_the_ids_of_the_library(word):
+    with open(token_files.default_vocabulary(), encoding="utf-8") as file:
+        tokens = token_files.WordTokens(file.read())
+    want = tokens.tokenizer.encode(word, add_special_tokens=False).ids
+    assert np.frombuffer(tokens[word], f"<u{tokens.width}").tolist() == want
+
+
 def test_token_files(spark, docs, empty, scratch_dir):
     from tokenizers import Tokenizer
 
