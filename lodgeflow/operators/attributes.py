@@ -13,7 +13,7 @@ from lodgeflow.functions.values import is_present
 from lodgeflow.operators.cleaning import clean_listings
 from lodgeflow.operators.history import effective_rows
 
-PRICE = r"^[$](\d+|\d{1,3}(,\d{3})+)([.]\d{2})?$"
+PRICE = r"\A[$](\d+|\d{1,3}(,\d{3})+)([.]\d{2})?\z"
 
 
 def price_by_room_type_by_snapshot(raw: DataFrame) -> DataFrame:

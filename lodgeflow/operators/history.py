@@ -245,3 +245,12 @@ def listing_version_history(eff: DataFrame) -> DataFrame:
     )
 
 
+def stay_period_conversions(eff: DataFrame) -> DataFrame:
+    """Per snapshot, neighbourhood and room type: listings, and those that changed their stay period since last seen."""
+    by_date = Window.partitionBy("listing_id").orderBy("snapshot_date")
+    rows = eff.withColumn("short", F.col("minimum_nights") < S.SHORT_TERM_NIGHTS).withColumn(
+        "was_short", F.lag("short").over(by_date))
+    return rows.groupBy("snapshot_date", "neighbourhood_name", "room_type").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(F.col("short") & ~F.col("was_short")).alias("to_short_term"),
+        F.count_if(~F.col("short") & F.col("was_short")).alias("to_long_term"))

@@ -195,3 +195,17 @@ SELECT listing_id, snapshot_date AS valid_from,
        host_id, neighbourhood_name, room_type, minimum_nights, review_scores_rating
 FROM s
 """
+
+STAY_PERIOD_CONVERSIONS_SQL = f"""
+WITH {CLEAN_CTES},
+seen AS (
+  SELECT e.*, e.minimum_nights < 30 AS short,
+         (SELECT max_by(o.minimum_nights, o.snapshot_date) FROM eff o
+          WHERE o.listing_id = e.listing_id AND o.snapshot_date < e.snapshot_date) < 30 AS was_short
+  FROM eff e
+)
+SELECT snapshot_date, neighbourhood_name, room_type, count(*) AS listings,
+       count(*) FILTER (short AND NOT was_short) AS to_short_term,
+       count(*) FILTER (NOT short AND was_short) AS to_long_term
+FROM seen GROUP BY ALL
+"""

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lodgeflow import schemas as S
 from lodgeflow.functions.tokens import DEFAULT_SECRET, keyed_token
-from lodgeflow.operators import attributes, cleaning, graph, history, integrity, profile, reports
-from lodgeflow.plans import load
+from lodgeflow.operators import attributes, cleaning, graph, history, integrity, privacy, profile, reports
+from lodgeflow.plans import load, repair
 from lodgeflow.plans.store import TableStore, Version
 from lodgeflow.session import checkpoint_dir, work_dir
 from lodgeflow.sources import csv_files, jdbc
@@ -168,6 +168,10 @@ def listing_version_history(spark: SparkSession, root: str) -> DataFrame:
     return history.listing_version_history(_eff(spark, root))
 
 
+def stay_period_conversions(spark: SparkSession, root: str) -> DataFrame:
+    return history.stay_period_conversions(_eff(spark, root))
+
+
 def host_handover_chains(spark: SparkSession, root: str) -> DataFrame:
     return graph.handover_components(listings_changed_hands(spark, root))
 
@@ -246,6 +250,11 @@ def fact_staging_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return integrity.fact_staging_reconciliation(t[S.STAGED], t[S.FACTS], t[S.NEIGHBOURHOODS], t[S.HOST_TOKENS])
 
 
+def host_reidentification_audit(spark: SparkSession, root: str) -> DataFrame:
+    return privacy.host_reidentification_audit(_fact(spark, root), read_snapshot_rows(spark, root),
+                                               read_table(spark, root, S.HOST_TOKENS))
+
+
 def keyed_host_tokens(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
     """Deterministic pseudonyms for every real host, derived from ``secret``."""
     hosts = read_table(spark, root, S.REAL_HOSTS).where(F.col("host_id").isNotNull()).select("host_id").distinct()
@@ -314,6 +323,20 @@ def top_neighbourhoods_after_each_load(spark: SparkSession, root: str) -> DataFr
     return load.top_after_each_load(*_replayed(spark, root))
 
 
+def merge_neighbourhood_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Merges neighbourhoods that differ only in spelling; returns the new fact."""
+    store = _store(spark, root, "merged-names")
+    return store.tables(repair.merge_neighbourhoods(store))[S.FACTS]
+
+
+def erase_departed_hosts(spark: SparkSession, root: str, hosts: DataFrame | None = None) -> DataFrame:
+    """Erases the real ids of ``hosts`` (default: those no landed row names any more); returns the token map left."""
+    if hosts is None:
+        hosts = privacy.departed_hosts(read_table(spark, root, S.REAL_HOSTS), read_snapshot_rows(spark, root))
+    store = repair.without_hosts(_store(spark, root, "all-hosts"), hosts, work_dir(spark, "erased-hosts"))
+    return store.tables()[S.HOST_TOKENS]
+
+
 def weekly_load_and_reports(spark: SparkSession, root: str, d: dt.date | None = None) -> DataFrame:
     """Loads one snapshot, then writes the four reports from the published tables."""
     store = _store(spark, root, "weekly")

@@ -76,6 +76,16 @@ FIRST_SCHEMA = T.StructType([T.StructField("listing_id", T.LongType()), T.Struct
                              T.StructField("first_host", T.LongType())])
 
 
+REMEMBERED = {LATEST: LATEST_SCHEMA, FIRST_SEEN: FIRST_SCHEMA}
+
+
+def remembered(store: TableStore, version: Version, name: str) -> DataFrame:
+    """What a version knows of earlier snapshots; nothing if it is made of tables from elsewhere."""
+    path = table_path(version.location, name)
+    return store.spark.read.schema(REMEMBERED[name]).parquet(path) if _readable(store.spark, path) else (
+        store.spark.createDataFrame([], REMEMBERED[name]))
+
+
 def remember_snapshots(store: TableStore, number: int, base: Version, eff: DataFrame,
                        dates: list[dt.date]) -> tuple[DataFrame, DataFrame]:
     """Writes, beside the version's tables, the latest row and the first host of every listing loaded so far.
@@ -85,21 +95,16 @@ def remember_snapshots(store: TableStore, number: int, base: Version, eff: DataF
     overrides a later one, whichever kind of load brought that.
     """
 
-    def known(name: str, schema: T.StructType) -> DataFrame:
-        path = table_path(base.location, name)
-        return store.spark.read.schema(schema).parquet(path) if _readable(store.spark, path) else (
-            store.spark.createDataFrame([], schema))
-
     def written(name: str, rows: DataFrame) -> DataFrame:
         path = table_path(store.new_location(number), name)
         rows.write.mode("overwrite").parquet(path)
         return store.spark.read.schema(rows.schema).parquet(path)
 
     values = LATEST_SCHEMA.fieldNames()[1:]
-    latest = known(LATEST, LATEST_SCHEMA).where(~F.col("snapshot_date").isin(dates)).unionByName(
+    latest = remembered(store, base, LATEST).where(~F.col("snapshot_date").isin(dates)).unionByName(
         eff.select("listing_id", *values)).groupBy("listing_id").agg(
         F.max_by(F.struct(*values), "snapshot_date").alias("v")).select("listing_id", "v.*")
-    first = known(FIRST_SEEN, FIRST_SCHEMA).where(~F.col("first_date").isin(dates)).unionByName(
+    first = remembered(store, base, FIRST_SEEN).where(~F.col("first_date").isin(dates)).unionByName(
         eff.select("listing_id", F.col("snapshot_date").alias("first_date"), F.col("host_id").alias("first_host"))
     ).groupBy("listing_id").agg(F.min(F.struct("first_date", "first_host")).alias("v")).select("listing_id", "v.*")
     return tuple(in_parallel(lambda: written(LATEST, latest), lambda: written(FIRST_SEEN, first)))

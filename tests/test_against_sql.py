@@ -2,8 +2,9 @@
 
 import pytest
 
-from lodgeflow.operators import cleaning_sql, history_sql, integrity_sql, profile_sql, reports_sql
-from lodgeflow.plans import jobs
+from lodgeflow.operators import (attributes_sql, cleaning_sql, history_sql, integrity_sql, privacy_sql, profile_sql,
+                                 reports_sql)
+from lodgeflow.plans import jobs, repair_sql
 from tests.helpers import assert_same, duck, scale_dir
 
 CASES = [
@@ -46,6 +47,14 @@ CASES = [
     ("check_references", integrity_sql.CHECK_REFERENCES_SQL, False),
     ("host_map_audit", integrity_sql.HOST_MAP_AUDIT_SQL, False),
     ("fact_staging_reconciliation", integrity_sql.FACT_STAGING_RECONCILIATION_SQL, False),
+    ("price_by_room_type_by_snapshot", attributes_sql.PRICE_BY_ROOM_TYPE_BY_SNAPSHOT_SQL, False),
+    ("license_coverage", attributes_sql.LICENSE_COVERAGE_SQL, False),
+    ("superhost_share", attributes_sql.SUPERHOST_SHARE_SQL, False),
+    ("host_churn_by_neighbourhood", attributes_sql.HOST_CHURN_BY_NEIGHBOURHOOD_SQL, False),
+    ("stay_period_conversions", history_sql.STAY_PERIOD_CONVERSIONS_SQL, False),
+    ("host_reidentification_audit", privacy_sql.HOST_REIDENTIFICATION_AUDIT_SQL, False),
+    ("merge_neighbourhood_variants", repair_sql.MERGE_NEIGHBOURHOOD_VARIANTS_SQL, False),
+    ("erase_departed_hosts", privacy_sql.ERASE_DEPARTED_HOSTS_SQL, False),
     ("keyed_host_tokens", integrity_sql.KEYED_HOST_TOKENS_SQL, False),
 ]
 
