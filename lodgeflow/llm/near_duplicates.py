@@ -235,16 +235,17 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame) -> DataFrame
     sized = sets.withColumn("size", F.length("shingles") / 8)
     spread = sized.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
     unexplained = tested.where("NOT linked").select("family", "doc_id")
-    open_families = unexplained.select("family").distinct()
+    open_families = spread.join(unexplained.select("family").distinct(), "family")
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(spread, "family").withColumn(
-            "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).groupBy("family", "block").agg(
-            F.collect_list(F.struct("doc_id", "shingles")).alias(name)).drop("block")
-
-    rest = packed(sets.join(unexplained, ["family", "doc_id"], "left_semi"), "rest")
-    whole = packed(sets.join(open_families, "family", "left_semi"), "members")
-    links = block_links(rest.join(whole, "family").repartition(F.xxhash64("rest", "members"))).unionByName(
+        # Dealt by block, so that the sets of a large family never meet in one task.
+        return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).repartition("family", "block").groupBy(
+            "family", "block", "blocks").agg(F.collect_list(F.struct("doc_id", "shingles")).alias(name))
+
+    rest = packed(sets.join(unexplained.join(open_families, "family").select("doc_id", "blocks"), "doc_id"), "rest")
+    whole = packed(sets.join(open_families, "family"), "members").drop("blocks")
+    pairs = rest.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(whole, ["family", "block"])
+    links = block_links(pairs.repartition(F.xxhash64("rest", "members"))).unionByName(
         tested.where("linked").select(F.col("doc_id").alias("src"), F.col("centre").alias("dst")))
     grouped = connected_components(stored(spark, links, "links"))
     labels = classes.join(grouped, F.col("doc_id") == F.col("vertex"), "left").select(
