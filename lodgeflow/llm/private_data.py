@@ -4,19 +4,22 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 Sanitising these alone can leave a nickname or project name next to them that
 identifies the same person. So the corpus itself is asked how much a term tells
 about an entity: the pointwise mutual information between the two, as a share
-of the entity's own information. A term that stands near an entity in several
-independent contexts and hardly ever elsewhere discloses it and is masked too.
+of the entity's own information. A term that stands near an entity and hardly
+ever in texts without it discloses the entity and is masked too.
 
-Copies of a text are no independent contexts: contexts count as one when their
-smallest word hash is the same.
+A single mention counts: a nickname found in one text only, next to an address,
+leads to that address as surely as one found in a thousand. Where a term stands
+near an entity, all its places in that text count as shared with the entity.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +28,8 @@ from lodgeflow.llm.storage import documents, stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
 REACH = 8                # words on either side of an entity that count as its context
-LEAST_CONTEXTS = 5       # independent contexts that a term must share with an entity
 DISCLOSURE = 0.95        # share of an entity's information from which a term discloses it
+SLOTS = 1 << 22          # size of the table that preselects words when disclosing terms are located
 
 _LOCAL = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -73,72 +76,118 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def context(text: str, start: int, end: int) -> list[str]:
-    """The words of four or more letters within REACH words of a span."""
+def words(text: str) -> list[str]:
+    return _TERM.findall(text.lower())
+
+
+def without(text: str, found: list[tuple[int, int, int]]) -> str:
+    """The text with blanks in place of its identifiers."""
+    parts, at = [], 0
+    for start, _, end in found:
+        parts += [text[at:start], " " * (end - max(start, at))]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def context(text: str, start: int, end: int) -> set[str]:
+    """The terms within REACH words of a span."""
     before = text[max(0, start - 20 * REACH):start].split()[-REACH:]
     after = text[end:end + 20 * REACH].split()[:REACH]
-    return sorted({w for part in before + after for w in _TERM.findall(part.lower())})
+    return {w for part in before + after for w in words(part)}
+
+
+def surroundings(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
+    """For each entity of a text its mentions, and the terms near any of them with their number in the whole text."""
+    if not found:
+        return []
+    counts, plain, near = Counter(words(text)), without(text, found), {}
+    for a, kind, b in found:
+        value = f"{kind}:{re.sub(r'[^0-9a-z@.]', '', text[a:b].lower())}".encode()
+        entity = near.setdefault(zlib.crc32(value) << 31 | zlib.crc32(value[::-1]) >> 1, [0, set()])
+        entity[0] += 1
+        entity[1] |= context(plain, a, b)
+    return [{"entity": entity, "mentions": n, "terms": [{"term": t, "n": counts[t]} for t in sorted(terms) if t in counts]}
+            for entity, (n, terms) in near.items()]
 
 
 def detected(docs: DataFrame) -> DataFrame:
-    """Per document its direct identifiers, word count, and for each identifier its value's code and context."""
+    """Per document its direct identifiers, word count, and the surroundings of each entity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-        near_type = pa.list_(pa.struct([("entity", pa.int64()), ("sketch", pa.int64()), ("terms", pa.list_(pa.string()))]))
+        near_type = pa.list_(pa.struct([("entity", pa.int64()), ("mentions", pa.int64()), (
+            "terms", pa.list_(pa.struct([("term", pa.string()), ("n", pa.int64())])))]))
         for batch in batches:
             spans, near, blanks = [], [], []
             for value in batch["text"]:
                 text = value.as_py() or ""
                 found = identifiers(text)
                 spans.append([{"start": a, "kind": k, "end": b} for a, k, b in found])
-                around = []
-                for a, kind, b in found:
-                    terms = context(text, a, b)
-                    if terms:
-                        entity = f"{kind}:{re.sub(r'[^0-9a-z@.]', '', text[a:b].lower())}".encode()
-                        around.append({"entity": zlib.crc32(entity) << 31 | zlib.crc32(entity[::-1]) >> 1,
-                                       "sketch": min(zlib.crc32(t.encode()) for t in terms), "terms": terms})
-                near.append(around)
+                near.append(surroundings(text, found))
                 blanks.append(text.count(" ") + text.count("\n") + 1)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array(spans, spans_type), pa.array(near, near_type),
                  pa.array(blanks, pa.int64())], ["doc_id", "found", "near", "n_words"])
 
     return docs.select("doc_id", "text").mapInArrow(run, (
-        f"doc_id long, found {_SPANS}, near array<struct<entity:long,sketch:long,terms:array<string>>>, n_words long"))
+        f"doc_id long, found {_SPANS}, "
+        "near array<struct<entity:long,mentions:long,terms:array<struct<term:string,n:long>>>>, n_words long"))
+
+
+def term_counts(docs: DataFrame) -> DataFrame:
+    """How often each term stands in the corpus."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter()
+            for value in batch["text"]:
+                counts.update(words(value.as_py() or ""))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["term", "n"])
+
+    return docs.select("text").mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(doc_id, term) of every document that holds a term which discloses some entity of the corpus."""
-    spark = docs.sparkSession
+    """The terms that disclose some entity of the corpus."""
     near = found.select(F.explode("near").alias("c")).select("c.*")
-    often = near.groupBy("entity").agg(
-        F.count_distinct("sketch").alias("contexts"), F.count(F.lit(1)).alias("n_entity")).where(
-        F.col("contexts") >= LEAST_CONTEXTS).drop("contexts")
-    shared = near.join(often, "entity").select("entity", "n_entity", "sketch", F.explode("terms").alias("term")).groupBy(
-        "entity", "n_entity", "term").agg(F.count_distinct("sketch").alias("contexts"), F.count(F.lit(1)).alias("n_both"))
-    shared = stored(spark, shared.where(F.col("contexts") >= LEAST_CONTEXTS), "shared-contexts")
-    words = docs.select("doc_id", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
-    held = stored(spark, words.join(shared.select("term").distinct(), "term").groupBy("doc_id", "term").agg(
-        F.count(F.lit(1)).alias("n")), "term-counts")
+    entities = near.groupBy("entity").agg(F.sum("mentions").alias("n_entity"))
+    shared = near.select("entity", F.explode("terms").alias("t")).groupBy("entity", "t.term").agg(F.sum("t.n").alias("n_both"))
+    # log(n_both n_all / (n_entity n_term)) >= DISCLOSURE log(n_all / n_entity), solved for n_term: then only
+    # the entity that a term tells most about matters, and frequent words keep one row each.
+    strength = shared.join(entities, "entity").groupBy("term").agg(
+        F.max(F.log("n_both") - (1 - DISCLOSURE) * F.log("n_entity")).alias("strength"))
     total = found.agg(F.sum("n_words").alias("n_all"))
-    known = shared.join(held.groupBy("term").agg(F.sum("n").alias("n_term")), "term").crossJoin(F.broadcast(total))
-    mutual = F.log(F.least("n_both", "n_term") * F.col("n_all") / (F.col("n_entity") * F.col("n_term")))
-    telling = known.where(mutual >= DISCLOSURE * F.log(F.col("n_all") / F.col("n_entity"))).select("term").distinct()
-    return held.join(telling, "term", "left_semi").select("doc_id", "term")
+    return term_counts(docs).join(strength, "term").crossJoin(F.broadcast(total)).where(
+        F.log("n_term") <= F.col("strength") + (1 - DISCLOSURE) * F.log("n_all")).select("term")
 
 
 def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where the given terms stand in their documents."""
+    """Where the given terms stand in their documents.
+
+    A table of fixed size preselects the words, so that neither the texts nor all their words are shuffled.
+    """
+    slots = terms.select((F.crc32(F.col("term").cast("binary")) % SLOTS).alias("slot")).distinct().toArrow()["slot"]
+    table = np.zeros(SLOTS, np.uint8)
+    table[slots.to_numpy()] = 1
+    marked = table.tobytes()
 
-    @F.udf(_SPANS)
-    def locate(text: str, wanted: list[str]) -> list[tuple[int, int, int]]:
-        wanted = set(wanted)
-        return [(m.start(), 4, m.end()) for m in _TERM.finditer(text) if m.group().lower() in wanted]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, value in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                text = value.as_py() or ""
+                wanted = {w for w in set(words(text)) if marked[zlib.crc32(w.encode()) % SLOTS]}
+                if wanted:
+                    rows += [(doc_id, m.group().lower(), m.start(), m.end()) for m in _TERM.finditer(text)
+                             if m.group().lower() in wanted]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.int32(), pa.int32()))],
+                ["doc_id", "term", "start", "end"])
 
-    per = terms.groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
-    return docs.select("doc_id", "text").join(per, "doc_id").select("doc_id", locate("text", "terms").alias("more"))
+    places = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, term string, start int, end int")
+    return places.join(terms, "term", "left_semi").groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", F.lit(4).alias("kind"), "end")).alias("more"))
 
 
 def _listed(spans: Column) -> Column:
@@ -154,7 +203,7 @@ def private_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     text all get theirs. Other columns of docs are ignored.
     """
     found = stored(spark, detected(docs), "identifiers")
-    more = term_spans(docs, disclosing_terms(docs, found))
+    more = term_spans(docs, stored(spark, disclosing_terms(docs, found), "disclosing-terms"))
     return found.join(more, "doc_id", "left").select(
         "doc_id", "found", F.concat("found", F.coalesce("more", F.array().cast(_SPANS))).alias("all_spans"))
 

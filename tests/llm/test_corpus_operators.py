@@ -136,6 +136,12 @@ def test_private_data(spark, docs, empty):
     clean = by_id(private_data.sanitised(spark, spark.createDataFrame(rows, "doc_id long, text string")))
     assert all("[term]" in clean[i].text and "[email]" in clean[i].text for i in range(12))
     assert all(clean[i].text == rows[i][1] for i in range(12, 60))
+    # So does one that stands in a single text, next to an address mentioned once.
+    rows = [(i, "das ist der Text von und mit der Post an die Stadt " * 3) for i in range(60)]
+    rows[7] = (7, "Wurzelsepp ist in der Stadt und mit der Post an die Stadt ist der Text von Wurzelsepp an sepp@x.example.org")
+    clean = by_id(private_data.sanitised(spark, spark.createDataFrame(rows, "doc_id long, text string")))
+    assert clean[7].text == "[term] ist in der Stadt und mit der Post an die Stadt ist der Text von [term] an [email]"
+    assert all(clean[i].text == rows[i][1] for i in range(60) if i != 7)
     assert private_data.sanitised(spark, docs).columns == docs.columns
     assert private_data.private_spans(spark, empty).count() == 0
 
