@@ -17,7 +17,7 @@ SPACE = r"[\t-\r ]"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 8
 
-# Frequent function words of the languages the filter serves.
+# Frequent function words of the languages that LISTED names.
 STOP_WORDS = (
     "the of and to in is it that for on with as was by are this be from or an at not "
     "der die das und zu den von mit ist im des dem ein eine nicht sich auf für auch es "
@@ -25,7 +25,9 @@ STOP_WORDS = (
     "el los las del y por con una para se al lo su como más"
 ).split()
 
-# (measure, lowest accepted value, highest accepted value); None leaves a side open.
+LISTED = "(?i)^(en|de|fr|es|und)?([-_]|$)"     # language labels whose texts should hold some of them
+
+# (measure, lowest accepted value, highest accepted value); None leaves a side open. A null measure breaks no rule.
 RULES: list[tuple[str, float | None, float | None]] = [
     ("mean_word_length", 2.0, 15.0),
     ("symbols_per_word", None, 0.25),
@@ -75,12 +77,23 @@ def repeated_words(words: Column) -> Column:
         F.size(F.array_distinct(codes)) == F.size(codes), 0).otherwise(covered(codes))))
 
 
+def _has_stop_words(lang: Column | None) -> Column:
+    """Whether a text should hold stop words: its label names no other language, and half its letters are Latin."""
+    latin = 2 * F.regexp_count("text", F.lit(r"\p{IsLatin}")) >= F.regexp_count("text", F.lit(r"\p{L}"))
+    return latin if lang is None else F.coalesce(lang, F.lit("")).rlike(LISTED) & latin
+
+
 def measured(docs: DataFrame) -> DataFrame:
-    """doc_id with the counts and ratios of the text that rules look at, and the whole row as ``document``."""
+    """doc_id with the counts and ratios of the text that rules look at, and the whole row as ``document``.
+
+    The ratio of stop words is null in languages without a list of them, known by script and by ``lang`` if there is one.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     cut = docs.select(F.struct("*").alias("document"), "doc_id", text.alias("text"), F.array_remove(F.split(text, SPACE + "+"), "").alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit("\t\x0b\f\r ")) != "")
     n_words = F.size("words")
+    stops = F.size(F.filter("words", lambda w: w.isin(STOP_WORDS + [w.capitalize() for w in STOP_WORDS])))
+    listed = _has_stop_words(F.col("document")["lang"] if "lang" in docs.columns else None)
     counts = cut.select(
         "document", "doc_id",
         n_words.cast("long").alias("n_words"),
@@ -92,7 +105,8 @@ def measured(docs: DataFrame) -> DataFrame:
         _let(F.col("words"), repeated_words).cast("long").alias("n_repeat_words"),
         F.regexp_count("text", F.lit("!")).alias("exclamations"),
         F.regexp_count("text", F.lit("[A-Z]")).alias("capitals"),
-        F.size(F.filter("words", lambda w: w.isin(STOP_WORDS + [w.capitalize() for w in STOP_WORDS]))).alias("stops"),
+        # Where a tenth are stop words, the language is a listed one, and the letters need no count.
+        _let(stops, lambda n: F.when((10 * n >= n_words) | listed, n)).alias("stops"),
         F.size(F.filter(F.zip_with("words", _shifted(F.col("words"), 1), lambda a, b: a == b), lambda x: x)).alias("echoes"),
     )
     per_word, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
@@ -113,9 +127,9 @@ def compiled(rules: list[tuple[str, float | None, float | None]]) -> Column:
     verdict = F.lit(True)
     for measure, low, high in rules:
         if low is not None:
-            verdict &= F.col(measure) >= low
+            verdict &= F.coalesce(F.col(measure) >= low, F.lit(True))
         if high is not None:
-            verdict &= F.col(measure) <= high
+            verdict &= F.coalesce(F.col(measure) <= high, F.lit(True))
     return verdict
 
 

@@ -110,6 +110,17 @@ def test_quality_rules(spark, docs, empty):
     assert quality_rules.quality_verdicts(empty).count() == 0
 
 
+def test_languages_without_stop_words_pass(spark):
+    russian = "Вчера вечером мы долго гуляли по старому городу и говорили о том, как быстро меняется жизнь вокруг нас и наших детей"
+    polish = "Wczoraj wieczorem długo spacerowaliśmy po starym mieście, rozmawiając o tym, jak szybko zmienia się życie wokół nas i naszych dzieci"
+    keywords = " ".join(f"hotel{i} cheap{i} rooms{i}" for i in range(10))
+    rows = [(1, russian, None), (2, russian, "ru"), (3, polish, "pl"), (4, keywords, "en"), (5, keywords, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {i: r.kept for i, r in by_id(quality_rules.quality_verdicts(table)).items()} == {
+        1: True, 2: True, 3: True, 4: False, 5: False}
+    assert by_id(quality_rules.quality_verdicts(table.drop("lang")))[1].kept
+
+
 def test_source_mix(spark, docs, empty):
     rows = spark.createDataFrame([(i, "w " * RNG.randint(1, 300), f"s{i % 4}" if i % 9 else None) for i in range(3000)],
                                  "doc_id long, text string, source string")
