@@ -10,11 +10,15 @@ ever in texts without it discloses the entity and is masked too.
 A single mention counts: a nickname found in one text only, next to an address,
 leads to that address as surely as one found in a thousand. Where a term stands
 near an entity, all its places in that text count as shared with the entity.
+
+Every word can be a term, short names and numbers too. Chinese and Japanese are
+written without blanks, so there each pair of neighbouring characters counts as one.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -36,7 +40,14 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TERM = re.compile(r"[^\W\d_]{4,}")
+# Vowel signs and accents that are characters of their own, and the joiners within words.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c)[0] == "M") + "\u200c\u200d"
+_UNSPACED = "\u3005\u3041-\u3096\u30a1-\u30fa\u30fc\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[\w{_MARKS}]+")
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_WORD_OR_PAIR = re.compile(
+    rf"(?:(?![{_UNSPACED}])[\w{_MARKS}])+|(?<![{_UNSPACED}])[{_UNSPACED}](?![{_UNSPACED}])|(?=([{_UNSPACED}]{{2}}))")
+_PART = re.compile(rf"[{_UNSPACED}]{{1,2}}|[^\s{_UNSPACED}]+")
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -76,8 +87,19 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def places(text: str) -> list[tuple[int, int]]:
+    """(start, end) of all words; pairs of characters overlap."""
+    text = text.replace("_", " ")
+    if text.isascii() or not _ANY_UNSPACED.search(text):
+        return [m.span() for m in _WORD.finditer(text)]
+    return [m.span(1) if m.group(1) else m.span() for m in _WORD_OR_PAIR.finditer(text)]
+
+
 def words(text: str) -> list[str]:
-    return _TERM.findall(text.lower())
+    text = text.lower()
+    if text.isascii() or not _ANY_UNSPACED.search(text):
+        return _WORD.findall(text.replace("_", " "))
+    return [text[a:b] for a, b in places(text)]
 
 
 def without(text: str, found: list[tuple[int, int, int]]) -> str:
@@ -91,9 +113,9 @@ def without(text: str, found: list[tuple[int, int, int]]) -> str:
 
 def context(text: str, start: int, end: int) -> set[str]:
     """The terms within REACH words of a span."""
-    before = text[max(0, start - 20 * REACH):start].split()[-REACH:]
-    after = text[end:end + 20 * REACH].split()[:REACH]
-    return {w for part in before + after for w in words(part)}
+    before = [m.start() for m in _PART.finditer(text, max(0, start - 20 * REACH), start)][-REACH:]
+    after = [m.end() for m in _PART.finditer(text, end, end + 20 * REACH)][:REACH]
+    return {*words(text[before[0]:start] if before else ""), *words(text[end:after[-1]] if after else "")}
 
 
 def surroundings(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
@@ -179,14 +201,13 @@ def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
                 text = value.as_py() or ""
                 wanted = {w for w in set(words(text)) if marked[zlib.crc32(w.encode()) % SLOTS]}
                 if wanted:
-                    rows += [(doc_id, m.group().lower(), m.start(), m.end()) for m in _TERM.finditer(text)
-                             if m.group().lower() in wanted]
+                    rows += [(doc_id, text[a:b].lower(), a, b) for a, b in places(text) if text[a:b].lower() in wanted]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.int32(), pa.int32()))],
                 ["doc_id", "term", "start", "end"])
 
-    places = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, term string, start int, end int")
-    return places.join(terms, "term", "left_semi").groupBy("doc_id").agg(
+    located = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, term string, start int, end int")
+    return located.join(terms, "term", "left_semi").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", F.lit(4).alias("kind"), "end")).alias("more"))
 
 

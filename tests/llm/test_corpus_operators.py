@@ -153,6 +153,14 @@ def test_private_data(spark, docs, empty):
     clean = by_id(private_data.sanitised(spark, spark.createDataFrame(rows, "doc_id long, text string")))
     assert clean[7].text == "[term] ist in der Stadt und mit der Post an die Stadt ist der Text von [term] an [email]"
     assert all(clean[i].text == rows[i][1] for i in range(60) if i != 7)
+    # Short names, numbers and names in texts without blanks disclose as well.
+    rows = [(i, "das ist der Text von und mit der Post an die Stadt " * 3 + "请联系我们的电话") for i in range(60)]
+    rows[7] = (7, "Kim ist in der Stadt k@x.example.org")
+    rows[8] = (8, "der Text 4711 ist an die Stadt s@x.example.org")
+    rows[9] = (9, "请联系王伟 w@x.example.org")
+    clean = by_id(private_data.sanitised(spark, spark.createDataFrame(rows, "doc_id long, text string")))
+    assert clean[7].text.startswith("[term] ist ") and clean[8].text == "der Text [term] ist an die Stadt [email]"
+    assert clean[9].text == "请联[term] [email]"
     assert private_data.sanitised(spark, docs).columns == docs.columns
     assert private_data.private_spans(spark, empty).count() == 0
 
