@@ -70,11 +70,11 @@ def span_codes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * powers(len(total))[1][starts])
 
 
-def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all words (A-Z as a-z), and for each text the index of its first word, with the total at the end."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of all words, and for each text the index of its first word, with the total at the end."""
     n = len(data)
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     edge = np.ones(n + 1, bool)
     edge[1:n] = _SPACE[data[:-1]]
     edge[offsets] = True
@@ -82,5 +82,10 @@ def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     starts = np.flatnonzero(inside & edge[:n])
     edge[1:n] = _SPACE[data[1:]]
     edge[offsets] = True
-    ends = np.flatnonzero(inside & edge[1:]) + 1
-    return span_codes(prefix_codes(data, folded=True), starts, ends), np.searchsorted(starts, offsets)
+    return starts, np.flatnonzero(inside & edge[1:]) + 1, np.searchsorted(starts, offsets)
+
+
+def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words (A-Z as a-z), and for each text the index of its first word, with the total at the end."""
+    starts, ends, first = word_spans(data, offsets)
+    return span_codes(prefix_codes(data, folded=True), starts, ends), first
