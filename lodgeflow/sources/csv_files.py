@@ -8,11 +8,17 @@ header's names, never by position.
 
 from __future__ import annotations
 
-from functools import reduce
-
+import csv
+import gzip
+import io
+import zlib
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
+import pyarrow.csv as pa_csv
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lodgeflow import schemas as S
 
@@ -38,50 +44,102 @@ WRITE_OPTIONS = {
 }
 
 
-def _headers(spark: SparkSession, root: str, pattern: str) -> dict[tuple[str, ...], list[str]]:
-    """The files below root by the columns their headers name; only the first record of each is read."""
-    paths = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
-             .load(root).select("path").collect())
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for path in sorted(row.path for row in paths):
-        first = spark.read.options(**READ_OPTIONS).option("header", "true").csv(path)
-        by_header.setdefault(tuple(first.columns), []).append(path)
-    return by_header
+OPTIONAL_FIELDS = ["name", "description"]
+SCANNED_FIELDS = ["id", *OPTIONAL_FIELDS, *S.RAW_FIELDS[1:]]
+WHOLE, NOT_GZIP, CUT_OFF, WRONG_FIELDS = "whole", "not_gzip", "cut_off", "wrong_fields"
+# Bytes of text parsed at a time; no record may be longer.
+CSV_BLOCK = 1 << 24
+
+
+def _file_records(path: str, content: bytes, wrong: Callable[[pa_csv.InvalidRow], str] | None) -> Iterator[pa.RecordBatch]:
+    """The scanned fields of one file's records, bound by its own header; ``wrong`` decides on records of another width."""
+
+    def text() -> BinaryIO:
+        return gzip.open(io.BytesIO(content)) if path.endswith(".gz") else io.BytesIO(content)
+
+    if path.endswith(".gz") and not content.startswith(b"\x1f\x8b"):
+        raise gzip.BadGzipFile(path)
+    header = next(csv.reader(io.TextIOWrapper(text(), "utf-8-sig", newline="")), [])
+    absent = [c for c in S.RAW_FIELDS if c not in header]
+    if absent:
+        raise ValueError(f"{path} lacks required columns: {absent}")
+    present = [c for c in SCANNED_FIELDS if c in header]
+    records = pa_csv.open_csv(
+        text(), pa_csv.ReadOptions(use_threads=False, block_size=CSV_BLOCK),
+        pa_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=wrong),
+        pa_csv.ConvertOptions(include_columns=present, column_types=dict.fromkeys(present, pa.string())))
+    for batch in records:
+        yield pa.RecordBatch.from_arrays(
+            [batch[c] if c in present else pa.nulls(len(batch), pa.string()) for c in SCANNED_FIELDS], SCANNED_FIELDS)
+
+
+def _parsed(spark: SparkSession, root: str, pattern: str, judge: bool) -> DataFrame:
+    """All records below root, each file read and parsed once by one task.
+
+    With ``judge``, a damaged file doesn't stop the job, and one more row per file tells its status and records.
+    """
+
+    def rows_of(path: str, line: int, fields: pa.RecordBatch) -> pa.RecordBatch:
+        lines = pa.array(range(line + 1, line + 1 + len(fields)), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([path] * len(fields), pa.string()), lines, *fields.columns, pa.nulls(len(fields), pa.string())],
+            ["path", "source_line", *SCANNED_FIELDS, "status"])
+
+    def verdict(path: str, line: int, status: str) -> pa.RecordBatch:
+        nothing = pa.RecordBatch.from_arrays([pa.nulls(1, pa.string()) for _ in SCANNED_FIELDS], SCANNED_FIELDS)
+        row = rows_of(path, line - 1, nothing)
+        return row.set_column(len(row.schema) - 1, "status", pa.array([status]))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                line, wrong, status = 0, [], WHOLE
+                note = (lambda row: wrong.append(row.number) or "skip") if judge else None
+                try:
+                    for fields in _file_records(path, content.as_py(), note):
+                        yield rows_of(path, line, fields)
+                        line += len(fields)
+                except (EOFError, gzip.BadGzipFile, zlib.error) as err:
+                    if not judge:
+                        raise ValueError(f"{path} is damaged") from err
+                    status = CUT_OFF if isinstance(err, EOFError) else NOT_GZIP
+                if judge:
+                    yield verdict(path, line, WRONG_FIELDS if wrong and status == WHOLE else status)
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(root)
+    fields = ", ".join(f"{c} string" for c in SCANNED_FIELDS)
+    below = "\\Q" + root.split("://")[-1].rstrip("/") + "\\E/(.*)$"
+    return files.select("path", "content").mapInArrow(parse, f"path string, source_line long, {fields}, status string").select(
+        F.regexp_extract("path", below, 1).alias("source_file"), "source_line", *SCANNED_FIELDS, "status")
 
 
 def scan_csv_snapshot(spark: SparkSession, root: str, pattern: str = "*.csv.gz") -> DataFrame:
-    """Reads (gzipped) snapshot CSV files under ``root`` as text, binding fields by header name.
+    """Reads (gzipped) snapshot CSV files under ``root`` as text, binding fields by each file's own header.
+
+    Files may differ in the number and order of their columns. The job fails if a file is damaged, has a
+    record of another width than its header, or lacks a loaded column; ``name`` and ``description`` may be
+    absent (NULL). ``source_file`` is the path below ``root``, ``source_line`` the record number after the
+    header (from 1). Gzipped files do not split, so each is read by one task as a whole (2 GB at most), and
+    parallelism comes from the number of files. Store the rows before using them more than once.
+    """
+    return _parsed(spark, root, pattern, judge=False).drop("status")
+
+
+def judged_csv_files(spark: SparkSession, root: str, out: str, pattern: str = "*.csv.gz") -> tuple[DataFrame, DataFrame]:
+    """Tells whole landed files from damaged ones: the status of every file, and the records of the whole ones.
 
-    Files may differ in the number and order of their columns: those with the same header are read
-    together, with that header as schema. A file that lacks a loaded column is an error; ``name`` and
-    ``description`` may be absent. ``source_file`` is the path below ``root``, ``source_line`` the
-    record number after the header (from 1). Gzipped files do not split, so parallelism comes from
-    the number of files.
+    ``status`` is ``not_gzip``, ``cut_off`` (the compressed data ends early), ``wrong_fields`` (a record has
+    more or fewer fields than the header) or ``whole``; ``records`` counts a whole file's. All files are
+    parsed once, into ``out/parsed``; ``out/damaged`` lists the damaged ones, for another download. Files
+    without a single byte are passed over, as Spark doesn't list them.
     """
-    names = ["id", "name", "description", *S.RAW_FIELDS[1:]]
-    parts = []
-    for header, paths in _headers(spark, root, pattern).items():
-        absent = [c for c in S.RAW_FIELDS if c not in header]
-        if absent:
-            raise ValueError(f"{paths[0]} lacks required columns: {absent}")
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        rows = spark.read.options(**READ_OPTIONS).option("header", "true").schema(schema).csv(paths)
-        fields = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) if c in header else F.lit(None).cast("string").alias(c)
-                  for c in names]
-        # Rows of one file are read in order by one task, so the id grows by one with each record.
-        parts.append(rows.select(F.col("_metadata.file_path").alias("path"),
-                                 F.monotonically_increasing_id().alias("seq"), *fields))
-    if not parts:
-        raise ValueError(f"no file below {root} matches {pattern}")
-    recs = reduce(DataFrame.unionByName, parts)
-    heads = recs.groupBy("path").agg(F.min("seq").alias("first_seq"))
-    # Paths are percent-encoded; a plus sign stands for itself in them.
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    base = root.split("://")[-1].rstrip("/")
-    # One row per file, so the first ids go to every task and no record is shuffled.
-    return recs.join(F.broadcast(heads), "path").select(
-        F.regexp_extract(path, "\\Q" + base + "\\E/(.*)$", 1).alias("source_file"),
-        (F.col("seq") - F.col("first_seq") + 1).alias("source_line"), *names)
+    _parsed(spark, root, pattern, judge=True).write.mode("overwrite").parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    files = parsed.where("status IS NOT NULL").select(
+        "source_file", "status", F.when(F.col("status") == WHOLE, F.col("source_line")).alias("records"))
+    files.where(F.col("status") != WHOLE).write.mode("overwrite").parquet(f"{out}/damaged")
+    damaged = spark.read.parquet(f"{out}/damaged")
+    return files, parsed.where("status IS NULL").drop("status").join(damaged, "source_file", "left_anti")
 
 
 def landed_csv_rows(spark: SparkSession, root: str, pattern: str = "*.csv.gz") -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from lodgeflow import schemas as S
 from lodgeflow.operators import cleaning, merge
 from lodgeflow.plans import jobs
-from lodgeflow.sources.csv_files import scan_csv_snapshot
+from lodgeflow.sources.csv_files import judged_csv_files, scan_csv_snapshot
 from tests.fixtures import D1, snapshot_rows
 from tests.helpers import scale_dir
 
@@ -57,8 +57,44 @@ def test_csv_files_bind_by_name_when_columns_change(spark, scratch_dir):
 
 def test_csv_file_without_a_loaded_column_fails(spark, scratch_dir):
     _csv(scratch_dir, "a.csv.gz", HEADER[:-1], ["1", "10", "ALPHA", "Private room", "2"])
-    with pytest.raises(ValueError, match="review_scores_rating"):
-        scan_csv_snapshot(spark, scratch_dir)
+    with pytest.raises(Exception, match="lacks required columns.*review_scores_rating"):
+        scan_csv_snapshot(spark, scratch_dir).collect()
+
+
+def test_scan_runs_one_job_and_fails_on_damage(spark, scratch_dir):
+    for i in range(40):
+        _csv(f"{scratch_dir}/ok/{i}", "a.csv.gz", HEADER, [str(i), "10", "ALPHA", "Private room", "2", "4.5"])
+    spark.sparkContext.setJobGroup("scan-forty-files", "")
+    try:
+        assert len(scan_csv_snapshot(spark, f"{scratch_dir}/ok").collect()) == 40
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    # One more job lists the folders, however many files they hold.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("scan-forty-files")) <= 2
+    _csv(f"{scratch_dir}/bad", "a.csv.gz", HEADER, ["1", "10", "ALPHA", "Private room", "2", "4.5"], ["1", "10", "ALPHA"])
+    with pytest.raises(Exception, match="Expected 6 columns, got 3"):
+        scan_csv_snapshot(spark, f"{scratch_dir}/bad").collect()
+
+
+def test_damaged_files_are_set_aside(spark, scratch_dir):
+    row = ["1", "10", '"A ""big"", old', 'ALPHA"', "Private room", "2", "4.5"]
+    _csv(f"{scratch_dir}/in", "whole.csv.gz", HEADER, row, row)
+    _csv(f"{scratch_dir}/in", "header.csv.gz", HEADER)
+    _csv(f"{scratch_dir}/in", "wide.csv.gz", HEADER, row, [*row, "more"])
+    _csv(f"{scratch_dir}/in", "cut.csv.gz", HEADER, *[[str(i), *row[1:]] for i in range(5000)])
+    _csv(f"{scratch_dir}/in", "barely.csv.gz", HEADER, row)
+    for name, keep in (("cut", 0.5), ("barely", 0.9)):
+        with open(f"{scratch_dir}/in/{name}.csv.gz", "rb+") as file:
+            file.truncate(int(os.path.getsize(file.name) * keep))
+    with open(f"{scratch_dir}/in/page.csv.gz", "wb") as file:
+        file.write(b"Service unavailable")
+    files, rows = judged_csv_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert {r.source_file.split(".")[0]: (r.status, r.records) for r in files.collect()} == {
+        "whole": ("whole", 2), "header": ("whole", 0), "wide": ("wrong_fields", None), "cut": ("cut_off", None),
+        "barely": ("cut_off", None), "page": ("not_gzip", None)}
+    assert [(r.source_file, r.source_line, r.neighbourhood_cleansed) for r in rows.orderBy("source_line").collect()] == [
+        ("whole.csv.gz", n, 'A "big", old,ALPHA') for n in (1, 2)]
+    assert spark.read.parquet(f"{scratch_dir}/out/damaged").count() == 4
 
 
 def test_repeated_load_draws_the_same_tokens(spark):
