@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow import schemas as S
 from lodgeflow.functions.tokens import DEFAULT_SECRET, keyed_token
-from lodgeflow.operators import attributes, cleaning, graph, history, integrity, privacy, profile, reports
+from lodgeflow.operators import attributes, cleaning, graph, history, integrity, market, privacy, profile, reports
 from lodgeflow.plans import load, repair
 from lodgeflow.plans.store import TableStore, Version
 from lodgeflow.session import checkpoint_dir, work_dir
@@ -255,6 +255,18 @@ def host_reidentification_audit(spark: SparkSession, root: str) -> DataFrame:
                                                read_table(spark, root, S.HOST_TOKENS))
 
 
+def anonymous_listing_release(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return privacy.anonymous_listing_release(_fact(spark, root), _dim(spark, root), k)
+
+
+def disguised_short_term_listings(spark: SparkSession, root: str) -> DataFrame:
+    return market.disguised_short_term_listings(read_snapshot_rows(spark, root))
+
+
+def short_term_homes_nearby(spark: SparkSession, root: str, d: dt.date | None = None) -> DataFrame:
+    return market.short_term_homes_nearby(read_snapshot_rows(spark, root), d)
+
+
 def keyed_host_tokens(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
     """Deterministic pseudonyms for every real host, derived from ``secret``."""
     hosts = read_table(spark, root, S.REAL_HOSTS).where(F.col("host_id").isNotNull()).select("host_id").distinct()
@@ -286,7 +298,7 @@ def _replayed(spark: SparkSession, root: str) -> tuple[TableStore, list[Version]
     while True:
         store = TableStore(spark, f"{folder}/run-{run}", _input_folder(spark, root, "tokens"))
         store.seed(root)
-        if dates - {v.snapshot_date for v in load.lineage(store) if v.action == "load"} or not dates:
+        if dates - {v.snapshot_date for v in store.lineage() if v.action == "load"} or not dates:
             return store, load.replay_history(store, read_snapshot_rows(spark, root))
         run += 1
 
@@ -329,6 +341,21 @@ def merge_neighbourhood_variants(spark: SparkSession, root: str) -> DataFrame:
     return store.tables(repair.merge_neighbourhoods(store))[S.FACTS]
 
 
+def update_fact_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Gives listings that changed hands their current host's token; returns the new fact."""
+    store = _store(spark, root, "current-hosts")
+    return store.tables(repair.update_fact_hosts(store))[S.FACTS]
+
+
+def withdraw_snapshot(spark: SparkSession, root: str, d: dt.date | None = None) -> DataFrame:
+    """Takes snapshot ``d`` (default the latest but one) out of a full replay; returns the fact without it."""
+    store, _ = _replayed(spark, root)
+    dates = history.snapshot_dates(read_snapshot_rows(spark, root))
+    if not dates:
+        return store.tables()[S.FACTS]
+    return store.tables(repair.withdraw_snapshot(store, read_snapshot_rows(spark, root), d or dates[-2:][0]))[S.FACTS]
+
+
 def erase_departed_hosts(spark: SparkSession, root: str, hosts: DataFrame | None = None) -> DataFrame:
     """Erases the real ids of ``hosts`` (default: those no landed row names any more); returns the token map left."""
     if hosts is None:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from lodgeflow import schemas as S
 from lodgeflow.operators import cleaning, integrity, merge, reports
 from lodgeflow.operators.history import effective_rows, snapshot_dates
-from lodgeflow.plans.store import TableStore, Version
+from lodgeflow.plans.store import ADDED, TableStore, Version
 from lodgeflow.sources.csv_files import read_report_lines, write_report_csv, write_text_csv
 from lodgeflow.sources.tables import table_path
 
@@ -136,7 +136,7 @@ def load_snapshot(store: TableStore, raw: DataFrame, d: dt.date, keep_csv: bool
     if base is None:
         raise RuntimeError("seed the store before loading")
     old = store.tables(base)
-    number = max(v.version for v in store.history()) + 1
+    number = store.next_number()
     batch = raw.where(F.col("snapshot_date") == F.lit(d))
     clean = cleaning.clean_listings(batch).persist()
     backups = store.private_path("batches", f"snapshot_date={d.isoformat()}")
@@ -170,7 +170,7 @@ def load_snapshot(store: TableStore, raw: DataFrame, d: dt.date, keep_csv: bool
     if check:
         check_before_publish(new)
     log.info("publishing version %s for snapshot %s", number, d)
-    return store.publish_load(base, number, d, "load")
+    return store.publish(number, base, d, "load", ADDED)
 
 
 def earliest_snapshot(raw: DataFrame) -> dt.date:
@@ -184,24 +184,24 @@ def refresh_snapshot(store: TableStore, raw: DataFrame, d: dt.date | None = None
     return store.tables(v)[S.FACTS]
 
 
-def lineage(store: TableStore) -> list[Version]:
-    """The current version and its ancestors, oldest first."""
-    by_number = {v.version: v for v in store.history()}
-    chain, cur = [], store.current()
-    while cur is not None:
-        chain.append(cur)
-        cur = by_number.get(cur.parent) if cur.parent is not None else None
-    return list(reversed(chain))
+def loaded_snapshots(store: TableStore) -> list[dt.date]:
+    """The snapshots that the current tables are made of, in the order of their loads."""
+    dates: list[dt.date] = []
+    for v in store.lineage():
+        action = store.written_by(v)
+        if action in ("load", "withdraw"):
+            dates = [d for d in dates if d != v.snapshot_date] + [v.snapshot_date] * (action == "load")
+    return dates
 
 
 def replay_history(store: TableStore, raw: DataFrame, token_mode: str = "random",
                    secret: str | None = None) -> list[Version]:
     """Loads every snapshot in date order, each onto the previous result; resumes after a stop."""
-    done = {v.snapshot_date for v in lineage(store) if v.action == "load"}
+    done = loaded_snapshots(store)
     for d in snapshot_dates(raw):
         if d not in done:
             load_snapshot(store, raw, d, token_mode=token_mode, secret=secret)
-    return [v for v in lineage(store) if v.action == "load"]
+    return [v for v in store.lineage() if v.action == "load"]
 
 
 def rollback_last_load(store: TableStore) -> DataFrame:

@@ -11,3 +11,16 @@ SELECT listing_id, pseudo_host_id, coalesce(kept_id, neighbourhood_id) AS neighb
        review_scores_rating
 FROM listing_facts LEFT JOIN kept ON kept.id = neighbourhood_id
 """
+
+UPDATE_FACT_HOSTS_SQL = """
+WITH owned AS (
+  SELECT DISTINCT host_id, pseudo_host_id FROM host_tokens
+  WHERE host_id IS NOT NULL AND pseudo_host_id IN (SELECT pseudo_host_id FROM pseudo_hosts)
+)
+SELECT f.listing_id,
+       CASE WHEN EXISTS (SELECT 1 FROM owned o WHERE o.host_id = s.host_id AND o.pseudo_host_id = f.pseudo_host_id)
+            THEN f.pseudo_host_id
+            ELSE coalesce((SELECT min(pseudo_host_id) FROM owned o WHERE o.host_id = s.host_id), f.pseudo_host_id)
+       END AS pseudo_host_id, f.neighbourhood_id, f.room_type, f.minimum_nights, f.review_scores_rating
+FROM listing_facts f LEFT JOIN staged_listings s ON s.listing_id = f.listing_id
+"""

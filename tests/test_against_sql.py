@@ -2,8 +2,8 @@
 
 import pytest
 
-from lodgeflow.operators import (attributes_sql, cleaning_sql, history_sql, integrity_sql, privacy_sql, profile_sql,
-                                 reports_sql)
+from lodgeflow.operators import (attributes_sql, cleaning_sql, history_sql, integrity_sql, market_sql, privacy_sql,
+                                 profile_sql, reports_sql)
 from lodgeflow.plans import jobs, repair_sql
 from tests.helpers import assert_same, duck, scale_dir
 
@@ -55,6 +55,10 @@ CASES = [
     ("host_reidentification_audit", privacy_sql.HOST_REIDENTIFICATION_AUDIT_SQL, False),
     ("merge_neighbourhood_variants", repair_sql.MERGE_NEIGHBOURHOOD_VARIANTS_SQL, False),
     ("erase_departed_hosts", privacy_sql.ERASE_DEPARTED_HOSTS_SQL, False),
+    ("update_fact_hosts", repair_sql.UPDATE_FACT_HOSTS_SQL, False),
+    ("anonymous_listing_release", privacy_sql.ANONYMOUS_LISTING_RELEASE_SQL, False),
+    ("disguised_short_term_listings", market_sql.DISGUISED_SHORT_TERM_LISTINGS_SQL, False),
+    ("short_term_homes_nearby", market_sql.SHORT_TERM_HOMES_NEARBY_SQL, False),
     ("keyed_host_tokens", integrity_sql.KEYED_HOST_TOKENS_SQL, False),
 ]
 

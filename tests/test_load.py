@@ -123,23 +123,22 @@ def test_rollback_restores_previous_tables(spark, raw, scratch_dir):
         load.rollback_last_load(store)
 
 
-def test_host_tables_gain_rows_without_a_rewrite(spark, raw, scratch_dir, monkeypatch):
-    from lodgeflow.plans import store as stores
-
-    monkeypatch.setattr(stores, "MOST_FOLDERS", 3)
+def test_host_tables_gain_rows_without_a_rewrite(spark, raw, scratch_dir):
     store = TableStore(spark, scratch_dir)
     store.init_empty()
-    counts = []
-    for d in (D1, D2, D1, D2):
+    counts = {name: [] for name in S.INSERT_ONLY_TABLES}
+    for d in (D1, D2, D1):
         v = load.load_snapshot(store, raw, d)
-        for name in S.INSERT_ONLY_TABLES:
-            written = spark.read.parquet(f"{v.location}/{name}.parquet").count()
-            counts.append((name, len(v.folders_of(name)), written, store.tables(v)[name].count()))
-    # Hosts 10, 11 and 13 come first, host 14 a week later; the third load finds three folders and merges them.
-    hosts = [c[1:] for c in counts if c[0] == S.REAL_HOSTS]
-    assert hosts == [(2, 3, 3), (3, 1, 4), (1, 4, 4), (2, 0, 4)]
-    assert [c[1:] for c in counts if c[0] == S.HOST_TOKENS] == hosts
-    assert [c[1:] for c in counts if c[0] == S.PSEUDO_HOSTS] == hosts
+        for name, found in counts.items():
+            found.append((store.added_rows(name).where(F.col("added_in") == v.name).count(), store.tables(v)[name].count()))
+    # Hosts 10, 11 and 13 come first, host 14 a week later.
+    assert set(map(tuple, counts.values())) == {((3, 3), (1, 4), (0, 4))}
+    store.rollback()
+    store.rollback()
+    assert {name: store.tables()[name].count() for name in counts} == dict.fromkeys(counts, 3)
+    # What a version that was rolled back had added doesn't come back with the next load.
+    load.load_snapshot(store, raw.where("host_id <> '14'"), D2)
+    assert {name: store.tables()[name].count() for name in counts} == dict.fromkeys(counts, 3)
     assert store.history() == TableStore(spark, scratch_dir).history()
 
 
