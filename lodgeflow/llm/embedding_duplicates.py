@@ -7,21 +7,23 @@ vector then searches every list that a linked one could lie in, reading distance
 to the codes from a table. As each code's own error is stored with it, this
 drops no vector that is close enough, and exact cosines decide on the rest.
 
-A linked vector lies within a known distance, but in an unknown direction. Lists
-are searched up to ``REACH`` times the spread of that distance along the line
-between two centres, which misses one link in far more than a thousand.
+A linked vector lies within a known distance, but in an unknown direction. Near-duplicates
+are taken to differ in the directions in which vectors differ from their list's centre.
+Lists are searched up to ``REACH`` times the spread that this gives along the line between
+two centres, and never beyond what any direction could reach.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.storage import stored
+from lodgeflow.llm.storage import Rows, stored
 from lodgeflow.operators.graph import connected_components
 
 LIMIT = 0.93
@@ -58,7 +60,11 @@ class Quantiser:
         self.cuts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [clustered(residuals[:, cut], CODES, rng) for cut in self.cuts]
         self.near = np.sqrt(2 - 2 * LIMIT)
-        self.apart = np.linalg.norm(self.centres[:, None] - self.centres[None], axis=2)
+        # For each pair of centres, how far along the line between them a linked vector is looked for.
+        spread = residuals.T @ residuals
+        across, along = self.centres @ self.centres.T, self.centres @ spread @ self.centres.T
+        apart, spread_along = (np.maximum(np.diag(x)[:, None] + np.diag(x)[None] - 2 * x, 0) for x in (across, along))
+        self.margin = self.near * np.sqrt(np.minimum(apart, REACH**2 * spread_along / max(np.trace(spread), 1e-12)))
 
     def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List, codes and distance to what the codes stand for, of each vector."""
@@ -73,7 +79,7 @@ class Quantiser:
         """Which lists may hold a vector linked to each of x."""
         squares = (self.centres**2).sum(axis=1) - 2 * x @ self.centres.T
         beyond = (squares - squares[np.arange(len(x)), home][:, None]) / 2
-        return beyond <= min(1.0, REACH / np.sqrt(x.shape[1])) * self.near * self.apart[home] + 1e-9
+        return beyond <= self.margin[home] + 1e-9
 
     def close(self, queries: np.ndarray, of_list: int, codes: np.ndarray, errors: np.ndarray) -> np.ndarray:
         """Which coded vectors of a list may lie near enough to each query, by table lookup."""
@@ -135,15 +141,25 @@ def embedding_components(spark: SparkSession, vectors: DataFrame) -> DataFrame:
     """Per row of vec_id, embedding, label: vec_id, n_links, component_id and kept.
 
     Vectors that are null or zero, hold a null or non-finite component or have no label link with
-    nothing, nor do those whose length differs from that of most. Equal vectors link with each other.
+    nothing. Vectors of different lengths don't link; each length is searched on its own. Equal vectors
+    link with each other. Rows with repeated or null ids are vectors of their own; a component takes the
+    smallest id among its rows.
     """
+    rows = Rows(spark, vectors, "vec_id")
+    vectors = rows.columns("label", "embedding")
     fine = "embedding IS NOT NULL AND label IS NOT NULL AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     usable = vectors.where(fine + " AND exists(embedding, x -> x <> 0)").select("vec_id", "label", "embedding")
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").limit(1).collect()
-    if not lengths:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
-    usable = usable.where(F.size("embedding") == lengths[0]["length"])
+    # Embeddings of a table come in one length or a few.
+    lengths = [r.length for r in usable.select(F.size("embedding").alias("length")).distinct().collect()]
+    none = spark.createDataFrame([], "vec_id long, links long, component long")
+    found = reduce(DataFrame.unionByName, [_linked(spark, usable.where(F.size("embedding") == n)) for n in lengths], none)
+    return rows.with_component_ids(vectors.select("vec_id").join(found, "vec_id", "left").select(
+        "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
+    ).withColumn("kept", F.col("vec_id") == F.col("component_id")))
+
+
+def _linked(spark: SparkSession, usable: DataFrame) -> DataFrame:
+    """Number of links and component of each of the given vectors, all of one length."""
     classes = stored(spark, usable.groupBy("label", "embedding").agg(
         F.min("vec_id").alias("class_id"), F.count(F.lit(1)).alias("n")), "distinct-vectors")
     total = classes.count()
@@ -186,10 +202,7 @@ def embedding_components(spark: SparkSession, vectors: DataFrame) -> DataFrame:
         grouped.withColumnRenamed("vertex", "class_id"), "class_id", "left").select(
         "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"),
         F.coalesce("component", "class_id").alias("component"))
-    of_vector = usable.join(classes, ["label", "embedding"]).select("vec_id", "links", "component")
-    return vectors.select("vec_id").join(of_vector, "vec_id", "left").select(
-        "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
-    ).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return usable.join(classes, ["label", "embedding"]).select("vec_id", "links", "component")
 
 
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:

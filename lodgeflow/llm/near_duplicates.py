@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.storage import documents, stored
+from lodgeflow.llm.storage import Rows, documents, stored
 from lodgeflow.llm.words import mix, text_chunks, word_codes
 from lodgeflow.operators.graph import connected_components
 
@@ -205,11 +205,24 @@ def block_links(blocks: DataFrame) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id (smallest doc_id it hangs together with) and kept.
+    """Per row of ``docs``: doc_id, n_shingles, component_id (smallest doc_id it hangs together with) and kept.
 
     Texts that are null or have no word have no shingle and link with nothing. Other columns of
-    ``docs`` are ignored. Ties and repeated texts fall into one component under its smallest id.
+    ``docs`` are ignored. Ties and repeated texts fall into one component under its smallest id, null only
+    if none of them has an id; one row of each component is kept, also where ids repeat.
     """
+    rows = Rows(spark, docs)
+    return rows.with_component_ids(_components(spark, rows.columns("text")))
+
+
+def distinct_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns."""
+    rows = Rows(spark, docs)
+    kept = _components(spark, rows.columns("text")).where("kept").select(F.col("doc_id").alias("row"))
+    return rows.table.join(kept, "row", "left_semi").select("document.*")
+
+
+def _components(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sketched = stored(spark, sketches(docs), "sketches")
     alike = ["n_shingles", "set_one", "set_two"]
     classes = stored(spark, sketched.where("n_shingles > 0").groupBy(*alike).agg(

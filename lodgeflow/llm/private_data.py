@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.storage import documents, stored
+from lodgeflow.llm.storage import Rows, documents, stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
 REACH = 8                # words on either side of an entity that count as its context
@@ -218,11 +218,16 @@ def _listed(spans: Column) -> Column:
 
 
 def private_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, direct identifiers (``found``) and these with disclosing terms (``all_spans``).
+    """Per row of ``docs``: doc_id, direct identifiers (``found``) and these with disclosing terms (``all_spans``).
 
     Positions are code points, end exclusive. A null text counts as empty and has no spans; copies of a
-    text all get theirs. Other columns of docs are ignored.
+    text all get theirs, also where ids repeat or are null. Other columns of docs are ignored.
     """
+    rows = Rows(spark, docs)
+    return rows.with_ids(_spans(spark, rows.columns("text")))
+
+
+def _spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     found = stored(spark, detected(docs), "identifiers")
     more = term_spans(docs, stored(spark, disclosing_terms(docs, found), "disclosing-terms"))
     return found.join(more, "doc_id", "left").select(
@@ -243,9 +248,12 @@ def sanitised(spark: SparkSession, docs: DataFrame) -> DataFrame:
             at = max(at, end)
         return "".join([*parts, text[at:]])
 
-    spans = private_spans(spark, docs).where(F.size("all_spans") > 0).select("doc_id", "all_spans")
-    return docs.join(spans, "doc_id", "left").withColumn(
-        "text", F.when(F.col("all_spans").isNull(), F.col("text")).otherwise(masked("text", "all_spans"))).select(*docs.columns)
+    rows = Rows(spark, docs)
+    spans = _spans(spark, rows.columns("text")).where(F.size("all_spans") > 0).select(F.col("doc_id").alias("row"), "all_spans")
+    text = F.col("document.text")
+    clean = F.when(F.col("all_spans").isNull(), text).otherwise(masked(text, "all_spans"))
+    return rows.table.join(spans, "row", "left").select(F.col("document").withField("text", clean).alias("document")).select(
+        "document.*")
 
 
 def _of_kind(kind: int):

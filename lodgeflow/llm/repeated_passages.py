@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.storage import documents, stored
+from lodgeflow.llm.storage import Rows, documents, stored
 from lodgeflow.llm.words import prefix_codes, span_codes, text_chunks
 
 PASSAGE = 400
@@ -147,9 +147,14 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents that hold a repeated passage: doc_id, its spans in bytes (end exclusive) and the bytes kept.
 
     Passages never cross documents; one that occurs twice in the same text counts, overlaps included.
-    Nulls and texts under 400 bytes have none. Columns other than doc_id and text are ignored.
+    Nulls and texts under 400 bytes have none. Columns other than doc_id and text are ignored. Every row
+    is a text of its own, also where ids repeat or are null, so the passages of a repeated row all go.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = Rows(spark, docs)
+    return rows.with_ids(_passages(spark, rows.columns("text")))
+
+
+def _passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rows = stored(spark, elected_stretches(docs), "elected-stretches")
     found, open_ = compared(spark, rows, STRETCHES[0])
     concerned = found.select("doc_id").unionByName(open_.select("doc_id")).distinct()
@@ -165,11 +170,12 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """What removing repeated passages does to each text of the whole documents table."""
-    docs = documents(spark, root)
-    changed = repeated_passages(spark, docs).select(
+    rows = Rows(spark, documents(spark, root))
+    docs = rows.columns("text")
+    changed = _passages(spark, docs).select(
         "doc_id", F.length("kept").alias("n_kept"), F.size("spans").alias("n_spans"), F.sha2("kept", 256).alias("sha"))
     text = F.coalesce("text", F.lit("")).cast("binary")
     whole = docs.select("doc_id", F.length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha"))
-    return whole.join(changed, "doc_id", "left").select(
+    return rows.with_ids(whole.join(changed, "doc_id", "left").select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.coalesce("n_kept", "n_bytes")).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("sha", "whole_sha").alias("kept_sha256"))
+        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("sha", "whole_sha").alias("kept_sha256")))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.storage import documents, stored
+from lodgeflow.llm.storage import Rows, documents, stored
 
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
@@ -96,8 +96,14 @@ def copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Per row of docs: doc_id, source, size, source_size, target and the number of copies the mix takes.
 
     Reruns agree: all draws follow from document ids. Documents without words are taken as often as
-    their source's rate says, rounded down. An empty table gives an empty result.
+    their source's rate says, rounded down. An empty table gives an empty result. Repeated rows and rows
+    with a null id are drawn one by one, by their place in the table.
     """
+    rows = Rows(spark, docs)
+    return rows.with_ids(_copies(spark, rows.columns("text", "source")))
+
+
+def _copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sized = stored(spark, sizes(docs), "document-sizes")
     of_source = targets(sized).withColumn("rate", F.col("target") / F.greatest("source_size", F.lit(1)))
     groups = sized.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("groups"))
@@ -129,9 +135,9 @@ def copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The mix itself: every row of docs as often as it is taken."""
-    taken = copies(spark, docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        *docs.columns)
+    rows = Rows(spark, docs)
+    taken = _copies(spark, rows.columns("text", "source")).where("copies > 0").select(F.col("doc_id").alias("row"), "copies")
+    return rows.table.join(taken, "row").select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -34,6 +34,7 @@ from lodgeflow.session import work_dir
 
 MAGIC = b"LFTOKEN1"
 END_ID = 1
+NO_ID = -2**63
 DICTIONARY_TEXTS = 500      # texts whose ids train the shared dictionary
 DICTIONARY_BYTES = 1 << 16
 CACHED_WORDS = 800_000      # per worker; a full cache starts anew
@@ -154,11 +155,12 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str) -> tup
 
     A repeated task writes a file of its own, and only files of finished tasks are listed, so a lost
     executor leaves no half shard in the result. A null text counts as empty: its ids are the end id.
+    Repeated ids each keep their document. Documents without an id come first, as ``NO_ID``.
     """
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = file.read()
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     share = DICTIONARY_TEXTS / max(docs.count(), 1)
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("text").collect()
     dictionary = train_dictionary([word_tokens(vocabulary).encode(row.text or "") for row in chosen])
@@ -198,7 +200,8 @@ def read_token_files(shards: DataFrame, dictionary: bytes) -> DataFrame:
                                                        counts, sums)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return shards.select("path", "start").repartition(max(1, shards.count())).mapInArrow(
-        run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+        run, "doc_id long, start long, n_tokens long, ids_crc32 long").withColumn(
+        "doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def default_vocabulary() -> str:
