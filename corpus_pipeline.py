@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.near_duplicates import near_duplicate_components
+from lodgeflow.llm.near_duplicates import distinct_documents as without_near_duplicates
 from lodgeflow.llm.pieces import default_model, with_pieces
 from lodgeflow.llm.private_data import sanitised
 from lodgeflow.llm.quality_rules import quality_verdicts
@@ -24,8 +24,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate group."""
-    kept = near_duplicate_components(spark, docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return without_near_duplicates(spark, docs)
 
 
 def anonymous_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
