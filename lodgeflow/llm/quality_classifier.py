@@ -2,7 +2,8 @@
 
 A text's features are indicators of character-shape n-grams (letters, capitals,
 digits and each mark by itself) that occur at all, or in more than a given share
-of positions, and of words that repeat the one before. Each indicator is scaled
+of positions, of words that repeat the one before, and of hashed words and pairs of
+words. Indicators of fewer than ``LEAST_TEXTS`` texts tell nothing. Each other one is scaled
 by the logarithm of how much more often good texts have it than bad ones; a
 linear model with hinge loss is then fitted by dual coordinate descent, and its
 margins are turned into chances on texts it was not fitted to.
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 
 from lodgeflow.llm.language import held_out
 from lodgeflow.llm.storage import documents
-from lodgeflow.llm.words import text_chunks, word_codes
+from lodgeflow.llm.words import mix, text_chunks, word_codes
 
 TRAINING_TEXTS = 6000        # labelled texts to learn from
 SHARES = (0.0, 1 / 256, 1 / 64, 1 / 16)
+LEAST_TEXTS = 8
 COST, PASSES = 1.0, 15
 GOOD_FROM = 0.7
 
@@ -33,7 +35,9 @@ _SHAPES[65:91] = 1
 _SHAPES[48:58] = 2
 _SHAPES[[ord(c) for c in _MARKS]] = np.arange(3, 3 + len(_MARKS))
 _GRAMS = 1 << 15
-FEATURES = (_GRAMS + 2) * len(SHARES)
+_SHAPE_FEATURES = (_GRAMS + 2) * len(SHARES)
+WORD_SLOTS = 1 << 17         # words and pairs of words told apart
+FEATURES = _SHAPE_FEATURES + WORD_SLOTS
 
 
 def indicators(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -43,6 +47,8 @@ def indicators(texts: pa.Array) -> Iterator[np.ndarray]:
         three = shape[:-2] << np.uint32(10) | shape[1:-1] << np.uint32(5) | shape[2:]
         words, first = word_codes(data, offsets)
         same = np.concatenate([[False], words[1:] == words[:-1]]) if len(words) else np.zeros(0, bool)
+        pairs = mix(words[:-1] * np.uint64(3) + words[1:])
+        slots, pair_slots = ((x % np.uint64(WORD_SLOTS)).astype(np.int64) + _SHAPE_FEATURES for x in (words, pairs))
         for k, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
             counts = np.bincount(three[a:max(a, b - 2)], minlength=_GRAMS)
             kinds = np.flatnonzero(counts)
@@ -52,7 +58,9 @@ def indicators(texts: pa.Array) -> Iterator[np.ndarray]:
             repeats = 1 - len(np.unique(words[first[k]:first[k + 1]])) / max(n, 1)
             kinds = np.concatenate([kinds, [_GRAMS, _GRAMS + 1]])
             shares = np.concatenate([shares, [echoes / 4, repeats / 12]])
-            yield np.sort(np.concatenate([kinds[shares > s] * len(SHARES) + i for i, s in enumerate(SHARES)])).astype(np.int32)
+            shapes = np.sort(np.concatenate([kinds[shares > s] * len(SHARES) + i for i, s in enumerate(SHARES)]))
+            own = np.unique(np.concatenate([slots[first[k]:first[k + 1]], pair_slots[first[k]:max(first[k], first[k + 1] - 1)]]))
+            yield np.concatenate([shapes, own]).astype(np.int32)
 
 
 def descend(rows: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray) -> np.ndarray:
@@ -93,6 +101,7 @@ class QualityModel:
         for row, sign in zip(rows, signs):
             seen[sign][row] += 1
         ratios = np.log(seen[1.0] / ((signs > 0).sum() + 2)) - np.log(seen[-1.0] / ((signs < 0).sum() + 2))
+        ratios[seen[1.0] + seen[-1.0] < LEAST_TEXTS + 2] = 0
         return descend(rows, signs, ratios)
 
     @staticmethod
