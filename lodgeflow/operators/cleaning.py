@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow import schemas as S
 from lodgeflow.functions.exact import round_div
-from lodgeflow.functions.values import all_present, present_or_null
+from lodgeflow.functions.values import all_present, is_present, present_or_null
 
 TYPED_KEY = ("listing_id", "host_id", "neighbourhood_name", "room_type", "minimum_nights", "rating_exact")
 
@@ -68,12 +68,6 @@ TYPED_NAMES = dict(zip(S.RAW_FIELDS, ("listing_id", "host_id", "neighbourhood_na
                                       "rating_exact")))
 
 
-def _is_junk(raw: str) -> Column:
-    """Whether a present field holds text that is no number of its type."""
-    text = present_or_null(F.col(raw))
-    return text.isNotNull() & text.try_cast(LISTING_TYPES[raw]).isNull()
-
-
 def _number(text: Column, raw: str) -> Column:
     """The typed value; text that is no number fails the job, whatever the session's ANSI setting."""
     value = text.try_cast(LISTING_TYPES[raw])
@@ -81,21 +75,26 @@ def _number(text: Column, raw: str) -> Column:
     return F.when(text.isNull() | value.isNotNull(), value).otherwise(error)
 
 
-def kept_rows(required: list[str], rating_optional: bool = False) -> Column:
-    """Whether a raw row passes all rules, as one ordered decision.
+def valid_rows(extracted: DataFrame, extra: tuple[str, ...] = (), rating_optional: bool = False) -> DataFrame:
+    """Typed rows that pass all rules but the one on duplicates.
 
-    Types are checked before rooms and ranges. As branches of one CASE the optimiser cannot reorder
-    them, so junk numbers fail the job also in rows that a later rule would drop.
+    Types are checked before rooms and ranges, so junk numbers fail the job also in rows that a later rule
+    would drop. The decision is a generator that gives one row or none: a filter would be moved below the
+    projection, and every number would be cast twice.
     """
+    optional = ["review_scores_rating"] if rating_optional else []
     numbers = [raw for raw, kind in LISTING_TYPES.items() if kind != "string"]
-    junk = reduce(lambda a, b: a | b, [_is_junk(raw) for raw in numbers])
-    nights, rating = (present_or_null(F.col(raw)).try_cast(LISTING_TYPES[raw])
-                      for raw in ("minimum_nights", "review_scores_rating"))
-    rules = accepted_room(F.col("room_type")) & in_range(nights, F.coalesce(rating, F.lit(1)) if rating_optional else rating)
-    shown = F.concat_ws(", ", *numbers)
-    return F.when(~all_present(required), F.lit(False)).when(
-        junk, F.raise_error(F.concat(F.lit(f"not a number in one of {', '.join(numbers)}: "), shown)).cast("boolean")
-    ).otherwise(rules)
+    typed = extracted.where(all_present([c for c in S.RAW_FIELDS if c not in optional])).select(
+        *[present_or_null(F.col(raw)).try_cast(LISTING_TYPES[raw]).alias(TYPED_NAMES[raw]) for raw in S.RAW_FIELDS],
+        *S.POSITION_FIELDS, *extra, F.struct(*numbers).alias("texts"))
+    junk = reduce(lambda a, b: a | b, [
+        F.col(TYPED_NAMES[raw]).isNull() & (is_present(F.col(f"texts.{raw}")) if raw in optional else F.lit(True)) for raw in numbers])
+    shown = F.concat_ws(", ", *[f"texts.{raw}" for raw in numbers])
+    rating = F.coalesce("rating_exact", F.lit(1)) if rating_optional else F.col("rating_exact")
+    valid = F.when(junk, F.raise_error(F.concat(
+        F.lit(f"not a number in one of {', '.join(numbers)}: "), shown)).cast("boolean")).otherwise(
+        accepted_room(F.col("room_type")) & in_range(F.col("minimum_nights"), rating))
+    return typed.select("*", F.explode(F.when(valid, F.array(F.lit(1))))).select(*TYPED_KEY, *S.POSITION_FIELDS, *extra)
 
 
 def typed_columns(guard: Column | None = None) -> list[Column]:
@@ -136,10 +135,9 @@ def clean_listings(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
     ``extra`` raw columns come along, as the surviving row has them.
     """
-    extracted = extract_listings(raw, extra).where(kept_rows(S.RAW_FIELDS))
     # One hash partitioning on listing_id serves this de-duplication and every later grouping or
     # window keyed by listing (effective rows, version history, hand-overs) without another shuffle.
-    valid = extracted.select(*typed_columns(), *S.POSITION_FIELDS, *extra).repartition("listing_id")
+    valid = valid_rows(extract_listings(raw, extra), extra).repartition("listing_id")
     kept = valid.groupBy("source_file", "snapshot_date", *TYPED_KEY).agg(
         F.min("source_line").alias("source_line"), *[F.min_by(c, "source_line").alias(c) for c in extra]
     )
@@ -211,9 +209,7 @@ def impute_mean_rating(raw: DataFrame) -> DataFrame:
     outside 1 to 5 are dropped; the file mean of the remaining present ratings
     fills the gaps, and files without any present rating drop their unrated rows.
     """
-    ex = extract_listings(raw)
-    five = [c for c in S.RAW_FIELDS if c != "review_scores_rating"]
-    valid = ex.where(kept_rows(five, rating_optional=True)).select(*typed_columns(), *S.POSITION_FIELDS)
+    valid = valid_rows(extract_listings(raw), rating_optional=True)
     kept = valid.groupBy("source_file", "snapshot_date", *TYPED_KEY).agg(
         F.min("source_line").alias("source_line")
     )
