@@ -130,14 +130,15 @@ def judged_csv_files(spark: SparkSession, root: str, out: str, pattern: str = "*
 
     ``status`` is ``not_gzip``, ``cut_off`` (the compressed data ends early), ``wrong_fields`` (a record has
     more or fewer fields than the header) or ``whole``; ``records`` counts a whole file's. All files are
-    parsed once, into ``out/parsed``; ``out/damaged`` lists the damaged ones, for another download. Files
+    parsed once, into ``out/parsed``; ``out/damaged`` lists the damaged ones, for another download (``out``
+    must be a new folder). Files
     without a single byte are passed over, as Spark doesn't list them.
     """
-    _parsed(spark, root, pattern, judge=True).write.mode("overwrite").parquet(f"{out}/parsed")
+    _parsed(spark, root, pattern, judge=True).write.parquet(f"{out}/parsed")
     parsed = spark.read.parquet(f"{out}/parsed")
     files = parsed.where("status IS NOT NULL").select(
         "source_file", "status", F.when(F.col("status") == WHOLE, F.col("source_line")).alias("records"))
-    files.where(F.col("status") != WHOLE).write.mode("overwrite").parquet(f"{out}/damaged")
+    files.where(F.col("status") != WHOLE).write.parquet(f"{out}/damaged")
     damaged = spark.read.parquet(f"{out}/damaged")
     return files, parsed.where("status IS NULL").drop("status").join(damaged, "source_file", "left_anti")
 
