@@ -37,6 +37,7 @@ ROWS, BANDS = 6, 60
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
 LINK_PERCENT = 75
 BLOCK_SHINGLES = 100_000
+SPREAD = 200                # a family with more than one in so many members is dealt to several tasks
 
 _seeds = np.random.default_rng(7)
 _WEIGHTS = _seeds.integers(1, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -204,6 +205,19 @@ def block_links(blocks: DataFrame) -> DataFrame:
     return blocks.select("rest", "members").mapInArrow(run, "src long, dst long")
 
 
+def joined_by_family(rows: DataFrame, per_family: DataFrame, large: DataFrame) -> DataFrame:
+    """Joins rows with what is known of their family, without a large family meeting in one task.
+
+    ``large`` has the parts that each large family is dealt to, SPREAD families at most; what is known of
+    these goes to every part.
+    """
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = rows.join(F.broadcast(large), "family", "left").withColumn("part", F.pmod(F.xxhash64("doc_id"), parts)).drop("parts")
+    known = per_family.join(F.broadcast(large), "family", "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("parts")
+    return dealt.join(known, ["family", "part"]).drop("part")
+
+
 def near_duplicate_components(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id (smallest doc_id it hangs together with) and kept.
 
@@ -243,7 +257,9 @@ def _components(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.max(F.struct("weight", -F.col("doc_id"))).alias("best")).select((-F.col("best.col2")).alias("doc_id"))
     centre_sets = sets.join(centres, "doc_id").select(
         "family", F.col("doc_id").alias("centre"), F.col("shingles").alias("centre_shingles"))
-    tested = stored(spark, centre_links(sets.join(centre_sets, "family").where("doc_id <> centre")), "centre-links")
+    sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("n"))
+    large = sizes.select("family", F.ceil(F.col("n") * SPREAD / max(members.count(), 1)).alias("parts")).where("parts > 1")
+    tested = stored(spark, centre_links(joined_by_family(sets, centre_sets, large).where("doc_id <> centre")), "centre-links")
     # What the centre doesn't explain is compared with the whole family, block by block.
     sized = sets.withColumn("size", F.length("shingles") / 8)
     spread = sized.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
@@ -255,8 +271,8 @@ def _components(spark: SparkSession, docs: DataFrame) -> DataFrame:
         return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).repartition("family", "block").groupBy(
             "family", "block", "blocks").agg(F.collect_list(F.struct("doc_id", "shingles")).alias(name))
 
-    rest = packed(sets.join(unexplained.join(open_families, "family").select("doc_id", "blocks"), "doc_id"), "rest")
-    whole = packed(sets.join(open_families, "family"), "members").drop("blocks")
+    rest = packed(sets.join(joined_by_family(unexplained, open_families, large).select("doc_id", "blocks"), "doc_id"), "rest")
+    whole = packed(joined_by_family(sets, open_families, large), "members").drop("blocks")
     pairs = rest.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(whole, ["family", "block"])
     links = block_links(pairs.repartition(F.xxhash64("rest", "members"))).unionByName(
         tested.where("linked").select(F.col("doc_id").alias("src"), F.col("centre").alias("dst")))
