@@ -112,7 +112,8 @@ def withdraw_snapshot(store: TableStore, raw: DataFrame, d: dt.date) -> Version:
 
         def kept(name: str, key: str, values: DataFrame) -> DataFrame:
             """The first rows of a table, and those added since whose key is still seen."""
-            later = now[name].join(values, key, "left_semi").join(first[name].select(key), key, "left_anti")
+            later = now[name].join(merge.keyed(values), key, "left_semi").join(
+                merge.keyed(first[name].select(key)), key, "left_anti")
             return first[name].unionByName(later)
 
         new = dict(zip((S.STAGED, S.NEIGHBOURHOODS, S.REAL_HOSTS), in_parallel(
@@ -126,8 +127,8 @@ def withdraw_snapshot(store: TableStore, raw: DataFrame, d: dt.date) -> Version:
         # As in a load, a listing keeps the token it was first published with.
         known = new[S.HOST_TOKENS].select(F.col("host_id").alias("first_host"), "pseudo_host_id")
         published = first[S.FACTS].select("listing_id", "pseudo_host_id")
-        frozen = published.unionByName(first_hosts.join(published, "listing_id", "left_anti").join(known, "first_host").select(
-            "listing_id", "pseudo_host_id"))
+        frozen = published.unionByName(first_hosts.join(merge.keyed(published), "listing_id", "left_anti").join(
+            merge.keyed(known), "first_host").select("listing_id", "pseudo_host_id"))
         fact = merge.upsert_partial(frozen, new[S.STAGED], new[S.NEIGHBOURHOODS], new[S.HOST_TOKENS], first[S.FACTS])
         new[S.PSEUDO_HOSTS], new[S.FACTS] = in_parallel(
             lambda: store.write_table(number, S.PSEUDO_HOSTS, merge.publish_pseudonyms(first[S.PSEUDO_HOSTS], new[S.HOST_TOKENS])),

@@ -45,3 +45,17 @@ def test_raw_rows_are_scanned_and_shuffled_once(spark):
     raw = read_snapshot_rows(spark, scale_dir("sf0.01"))
     for result in (cleaning.quarantine_rejected_rows(raw), profile.landing_audit(raw)):
         assert _plan(result).count("FileScan parquet") == 1
+
+
+def test_loads_send_no_listings_or_hosts_through_the_driver(spark):
+    from lodgeflow.operators import integrity, merge
+
+    staged = spark.createDataFrame([(1, 10, "A", "Private room", 2, 4)],
+                                   "listing_id long, host_id long, neighbourhood_name string, room_type string, "
+                                   "minimum_nights int, review_scores_rating int")
+    tokens = spark.createDataFrame([("t", 10)], "pseudo_host_id string, host_id long")
+    fact = spark.createDataFrame([(1, "t", 5)], "listing_id long, pseudo_host_id string, neighbourhood_id int")
+    for joined in (merge.upsert_replace(staged, staged), merge.insert_missing(tokens, staged, "host_id"),
+                   merge.extend_pseudonyms(tokens, staged),
+                   integrity.check_references(fact, tokens, fact.limit(0)).where("reference = 'pseudo_host_id'")):
+        assert "SortMergeJoin" in _plan(joined) and "Broadcast" not in _plan(joined)
