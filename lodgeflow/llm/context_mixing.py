@@ -6,8 +6,9 @@ the learned texts. A mixer adds the guesses up on the logistic scale, with a set
 a byte. Mixed guesses are bettered as the text goes by: after each block the weights move to where they
 would have cost fewer bits. So a text's score depends on the learned texts and on itself alone.
 
-Weights start from values fitted to some learned texts that the tables leave out, as a table fits the
-texts it has counted too well. All other learned texts are counted, however many.
+Weights start from values fitted to all learned texts. As a table fits the texts it has counted too well,
+the learned texts are parted in two halves, and each half is read with the tables of the other. Texts are then
+scored with the counts of both.
 
 **The words.** Every word, and the end of the text, is also scored by its count in the learned texts, plus
 one. Words that make up a millionth of all words or more, at most a million, are scored where the text is;
@@ -17,6 +18,7 @@ only the rest are looked up by a shuffle, so no frequent word gathers in one tas
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +36,19 @@ CAUTION = 300.0                # how strongly weights keep to what they were
 SCALE = 16.0                   # steps of a stored guess per unit of log odds
 UNSEEN = 0.05                  # what is added to the counts of both values of a bit
 FIRST_WEIGHT = 0.3             # where fitting starts
-TUNING_TEXTS, TUNING_ROUNDS = 512, 4    # at most so many learned texts, an eighth at most, fit the first weights
+FITTING_BYTES = 1 << 14        # texts of about so many bytes together move the weights once while these are fitted
 PART = 1 << 16                 # counts of a table that are summed together
 FREQUENT = 1_000_000           # a word is frequent if it is one in so many
 LARGEST = 1.8                  # weight of one predictor
 END = 0xFF                     # ends each text; no byte of UTF-8
 
 LN2 = float(np.log(2))
+STEADY = np.eye(PREDICTORS, dtype=np.float32) * CAUTION * SCALE**2
 
-_BYTES = np.arange(256)
-# For each of the eight bits, by byte, its place in the tree of half-bytes: nodes 1, then 2 and 3, 4 to 7,
-# 8 to 15, each with a place for either value of the bit.
-PLACES = np.concatenate([(half | 16) >> np.arange(3, -1, -1)[:, None] for half in (_BYTES >> 4, _BYTES & 15)])
+# For each half-byte and each of its four bits, the node in the tree of half-bytes (1, then 2 and 3, 4 to 7, 8 to
+# 15) where the bit is guessed, and whether it is one.
+NODES = (np.arange(16)[:, None] | 16) >> np.arange(4, 0, -1)
+ONES = np.arange(16)[:, None] >> np.arange(3, -1, -1) & 1 == 1
 _ODD = np.random.default_rng(3).integers(1, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFT = np.uint64(65 - SLOTS.bit_length())
 _LETTER = np.ones(256, bool)
@@ -85,47 +88,62 @@ def counted(data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
 
 
 def guesses(counts: np.ndarray) -> np.ndarray:
-    """Log odds of either value, in steps of 1 / SCALE, at each node of the half-bytes that follow a context."""
+    """Log odds of a one, in steps of 1 / SCALE, at each of the 16 nodes of the half-bytes that follow a context."""
     level = counts.reshape(-1, 16).astype(np.float32)
-    places = np.zeros((len(level), 32), np.int8)
-    for width in (16, 8, 4, 2):
+    odds = np.zeros(level.shape, np.int8)
+    for width in (8, 4, 2, 1):
         zero, one = level[:, 0::2], level[:, 1::2]
-        odds = np.clip(np.rint(np.log((one + UNSEEN) / (zero + UNSEEN)) * SCALE), -127, 127)
-        places[:, width:2 * width:2], places[:, width + 1:2 * width:2] = -odds, odds
+        odds[:, width:2 * width] = np.clip(np.rint(np.log((one + UNSEEN) / (zero + UNSEEN)) * SCALE), -127, 127)
         level = zero + one
-    return places.reshape(len(counts), -1)
+    return odds
 
 
-def read(texts: pa.Array, tables: np.ndarray, first_weights: np.ndarray) -> Iterator[tuple[float, int, np.ndarray]]:
-    """Per text its bits, the symbols they stand for, and the weights at its end."""
-    steady = np.eye(PREDICTORS, dtype=np.float32) * CAUTION * SCALE**2
+def by_half_byte(tables: np.ndarray) -> np.ndarray:
+    """For each context and half-byte how strongly its four bits are expected, a byte each, packed in one number."""
+    packed = np.empty((len(tables), SLOTS * 16), np.int32)
+    for row, table in zip(packed, tables):
+        odds = table.reshape(SLOTS, 16).take(NODES, axis=1)
+        row[:] = np.where(ONES, odds, -odds).view(np.int32).ravel()
+    return packed
+
+
+def expectations(data: np.ndarray, starts: np.ndarray, packed: np.ndarray) -> np.ndarray:
+    """How strongly each predictor expects the value that each bit has: one row per bit of a byte and predictor."""
+    seen = np.empty((2, 4, PREDICTORS, len(data)), np.float32)
+    halves = np.stack([data >> 4, data & 15])
+    for k, (table, slots) in enumerate(zip(packed, contexts(data, starts))):
+        seen[:, :, k] = table.take(slots + halves).view(np.int8).reshape(2, -1, 4).swapaxes(1, 2)
+    return seen.reshape(8, PREDICTORS, -1)
+
+
+def mixed(x: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The odds against the value that each bit has, and the weights moved to where they would have cost fewer bits."""
+    wrong = np.exp(-(weights[:, None] @ x))
+    # Newton's step. A bit bends its cost by a quarter at most; every fourth byte stands for all.
+    some = x[:, :, ::4]
+    pull = x @ (wrong / (1 + wrong)).swapaxes(1, 2)
+    weights = weights + np.linalg.solve(some @ some.swapaxes(1, 2) + STEADY, pull)[:, :, 0]
+    # So that the exponential stays finite.
+    return wrong, np.clip(weights, -LARGEST / SCALE, LARGEST / SCALE)
+
+
+def read(texts: pa.Array, packed: np.ndarray, first_weights: np.ndarray) -> Iterator[tuple[float, int]]:
+    """Per text its bits and the symbols they stand for."""
     for _, data, offsets in text_chunks(texts, 1 << 16):
         data, starts = symbols(data, offsets)
-        # How strongly each predictor expects the value that each bit has.
-        seen = np.empty((8, PREDICTORS, len(data)), np.float32)
-        places, at = PLACES.take(data, axis=1), np.empty((2, 4, len(data)), np.int64)
-        for k, (table, slots) in enumerate(zip(tables, contexts(data, starts))):
-            np.add(2 * slots[:, None], places.reshape(at.shape), out=at)
-            seen[:, k] = table.take(at.reshape(places.shape))
+        seen = expectations(data, starts, packed)
         for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
             bits, weights = 0.0, first_weights / SCALE
             for low in range(a, b, BLOCK):
-                x = seen[:, :, low:min(b, low + BLOCK)]
-                wrong = np.exp(-(weights[:, None] @ x))
+                wrong, weights = mixed(seen[:, :, low:min(b, low + BLOCK)], weights)
                 bits += float(np.log(1 + wrong).sum(dtype=np.float64))
-                # Newton's step. A bit bends its cost by a quarter at most; every fourth byte stands for all.
-                some = x[:, :, ::4]
-                pull = x @ (wrong / (1 + wrong)).swapaxes(1, 2)
-                weights = weights + np.linalg.solve(some @ some.swapaxes(1, 2) + steady, pull)[:, :, 0]
-                # So that the exponential stays finite.
-                weights = np.clip(weights, -LARGEST / SCALE, LARGEST / SCALE)
-            yield bits / LN2, b - a, weights * SCALE
+            yield bits / LN2, b - a
 
 
-def bit_tables(texts: DataFrame) -> np.ndarray:
-    """The predictors' guesses from all texts, of a fixed size: SLOTS * 32 bytes each."""
+def bit_tables(halves: list[DataFrame]) -> np.ndarray:
+    """The predictors' guesses from either half of the texts and from both, of a fixed size: SLOTS * 16 bytes each."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(half: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((PREDICTORS, SLOTS * 16), np.int32)
         for batch in batches:
             for _, data, offsets in text_chunks(batch["text"], 1 << 20):
@@ -133,41 +151,52 @@ def bit_tables(texts: DataFrame) -> np.ndarray:
         for part, own in enumerate(counts.reshape(-1, PART)):
             if own.any():
                 packed = pa.compress(own.tobytes(), codec="zstd", asbytes=True)
-                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed])], ["part", "counts"])
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([half], pa.int32()), pa.array([packed])],
+                                                 ["part", "half", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, packed in zip(batch["part"].to_pylist(), batch["counts"]):
+            for part, half, packed in zip(batch["part"].to_pylist(), batch["half"].to_pylist(), batch["counts"]):
                 own = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * PART, codec="zstd"), np.int32)
-                sums[part] = sums.get(part, 0) + own.astype(np.int64)
-        for part, total in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([guesses(total[None]).tobytes()])],
+                if part not in sums:
+                    sums[part] = np.zeros((3, PART), np.int64)
+                sums[part][[half, 2]] += own
+        for part, totals in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([guesses(totals).tobytes()])],
                                              ["part", "guesses"])
 
-    tables = np.zeros((PREDICTORS * SLOTS * 16 // PART, 2 * PART), np.int8)
-    summed = texts.select("text").mapInArrow(count, "part int, counts binary").repartition("part").mapInArrow(
-        add, "part int, guesses binary")
-    for row in summed.toLocalIterator():
-        tables[row.part] = np.frombuffer(row.guesses, np.int8)
-    return tables.reshape(PREDICTORS, -1)
+    tables = np.zeros((3, PREDICTORS * SLOTS * 16 // PART, PART), np.int8)
+    first, second = (texts.mapInArrow(partial(count, half), "part int, half int, counts binary")
+                     for half, texts in enumerate(halves))
+    for row in first.union(second).repartition("part").mapInArrow(add, "part int, guesses binary").toLocalIterator():
+        tables[:, row.part] = np.frombuffer(row.guesses, np.int8).reshape(3, PART)
+    return tables.reshape(3, PREDICTORS, -1)
 
 
-def fitted_weights(texts: DataFrame, tables: np.ndarray) -> np.ndarray:
-    """The mean of the weights that the given texts end with, each starting from the mean of the round before."""
-    weights = np.full((8, PREDICTORS), FIRST_WEIGHT, np.float32)
+def fitted_weights(halves: list[DataFrame], tables: np.ndarray) -> np.ndarray:
+    """The mean of the weights along all texts, each half read with the other's tables.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Each task carries its weights on from text to text and returns one row, their sum.
+    """
+
+    def run(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed, n = by_half_byte(table), 0
+        weights, total = np.full((8, PREDICTORS), FIRST_WEIGHT / SCALE, np.float32), np.zeros((8, PREDICTORS))
         for batch in batches:
-            for _, n, last in read(batch["text"], tables, weights):
-                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([last.ravel().tolist()])], ["n", "weights"])
+            for _, data, offsets in text_chunks(batch["text"], FITTING_BYTES):
+                data, starts = symbols(data, offsets)
+                _, weights = mixed(expectations(data, starts, packed), weights)
+                total += weights * (SCALE * len(data))
+                n += len(data)
+        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.ravel().tolist()])], ["n", "weights"])
 
-    for _ in range(TUNING_ROUNDS):
-        ends = texts.mapInArrow(run, "n long, weights array<double>").collect()
-        if ends:
-            weights = np.average([r.weights for r in ends], axis=0, weights=[r.n for r in ends]).reshape(
-                weights.shape).astype(np.float32)
-    return weights
+    first, second = (texts.mapInArrow(partial(run, table), "n long, weights array<double>")
+                     for texts, table in zip(halves, tables[::-1]))
+    sums = first.union(second).where("n > 0").collect()
+    if not sums:
+        return np.full((8, PREDICTORS), FIRST_WEIGHT, np.float32)
+    return (np.sum([r.weights for r in sums], axis=0) / sum(r.n for r in sums)).reshape(8, PREDICTORS).astype(np.float32)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -194,6 +223,7 @@ def scored(docs: DataFrame, frequent: pa.Table, tables: np.ndarray, weights: np.
     known, counts = frequent["word"].to_numpy()[order], frequent["n_learned"].to_numpy()[order]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = by_half_byte(tables)
         for batch in batches:
             found = []
             for _, data, offsets in text_chunks(batch["text"]):
@@ -206,7 +236,7 @@ def scored(docs: DataFrame, frequent: pa.Table, tables: np.ndarray, weights: np.
                 for a, b in zip(first[:-1], first[1:]):
                     words, n = np.unique(codes[a:b][~hit[a:b]], return_counts=True)
                     found.append((b - a, np.count_nonzero(count[a:b]), logs[a:b].sum(), words, n))
-            bits = [(bits, n) for bits, n, _ in read(batch["text"], tables, weights)]
+            bits = list(read(batch["text"], packed, weights))
             sizes = np.cumsum([0, *[len(f[3]) for f in found]]).astype(np.int32)
             rare = pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *[f[k] for f in found]]))
                                                for k in (3, 4)], ["word", "n"])
@@ -234,21 +264,17 @@ def text_likelihoods(spark: SparkSession, docs: DataFrame, learned: Column) -> D
     the model expects either value of each bit alike.
     """
     docs = docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned"))
-    place = F.xxhash64("doc_id")
-    ids = docs.where("learned").select(place.alias("place"))
-    n_learned = ids.count()
-    first = [r.place for r in ids.orderBy("place").limit(TUNING_TEXTS).collect()]
-    limit = first[min(n_learned // 8, len(first) - 1)] if first else 0
-    # Fewer than TUNING_TEXTS rows lie below the limit, even if ids repeat.
-    tuning = stored(spark, docs.where(F.col("learned") & (place < limit)).select("text"), "tuning-texts")
-    tables = bit_tables(docs.where(F.col("learned") & (place >= limit)))
-    weights = fitted_weights(tuning, tables)
+    n_learned = docs.where("learned").count()
+    half = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2))
+    halves = [docs.where(F.col("learned") & (half == i)).select("text") for i in range(2)]
+    tables = bit_tables(halves)
+    weights = fitted_weights(halves, tables[:2])
 
     words = stored(spark, word_counts(docs), "word-counts")
     n_words, n_distinct, n_all = words.agg(
         F.coalesce(F.sum("n_learned"), F.lit(0)), F.count_if(F.col("n_learned") > 0), F.coalesce(F.sum("n_all"), F.lit(0))).first()
     frequent = words.where(F.col("n_all") * FREQUENT >= n_all).select("word", "n_learned").toArrow()
-    rows = stored(spark, scored(docs.withColumn("row", F.monotonically_increasing_id()), frequent, tables, weights),
+    rows = stored(spark, scored(docs.withColumn("row", F.monotonically_increasing_id()), frequent, tables[2], weights),
                   "text-scores")
     looked_up = rows.select("row", F.explode("rare").alias("w")).select("row", "w.*").join(
         words.where((F.col("n_all") * FREQUENT < n_all) & (F.col("n_learned") > 0)), "word").groupBy("row").agg(

@@ -61,3 +61,12 @@ def test_without_learned_texts(spark):
     got = {r.doc_id: r for r in text_likelihoods(spark, docs, F.lit(False)).collect()}
     assert got[1].bits_per_byte == pytest.approx(8) and got[2].n_tokens == 1 and got[2].n_known == 0
     assert text_likelihoods(spark, docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_every_learned_text_is_counted(spark):
+    # Random letters, made up for this test: only a text that was learned itself can be foreseen.
+    texts = ["".join(RNG.choices("abcdefghijklmnopqrstuvwxyz", k=400)) for _ in range(64)]
+    docs = spark.createDataFrame([(i, t, known) for i, t in enumerate(texts) for known in (True, False)],
+                                 "doc_id int, text string, known boolean")
+    copies = [r.bits_per_byte for r in text_likelihoods(spark, docs, F.col("known")).collect() if not r.learned]
+    assert len(copies) == 64 and max(copies) < 3
