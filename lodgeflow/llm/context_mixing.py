@@ -36,7 +36,7 @@ CAUTION = 300.0                # how strongly weights keep to what they were
 SCALE = 16.0                   # steps of a stored guess per unit of log odds
 UNSEEN = 0.05                  # what is added to the counts of both values of a bit
 FIRST_WEIGHT = 0.3             # where fitting starts
-FITTING_BYTES = 1 << 14        # texts of about so many bytes together move the weights once while these are fitted
+FITTING_BLOCK = 1 << 14        # bytes between changes of the weights while these are fitted
 PART = 1 << 16                 # counts of a table that are summed together
 FREQUENT = 1_000_000           # a word is frequent if it is one in so many
 LARGEST = 1.8                  # weight of one predictor
@@ -75,16 +75,24 @@ def contexts(data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
     place = (np.arange(n) - begin).astype(np.uint64)
     sums = np.append(np.uint64(0), np.cumsum(mix(data + (place << np.uint64(8)) + np.uint64(1))))
     codes.append(sums[:-1] - sums[begin])
-    second = (data >> 4) * _ODD[1] + _ODD[2]
+    second = ((data >> 4) * _ODD[1] + _ODD[2]) * _ODD[0]
     for code in codes:
-        yield (np.stack([code * _ODD[0], (code + second) * _ODD[0]]) >> _SHIFT).astype(np.int64) * 16
+        slots = np.empty((2, n), np.uint64)
+        np.multiply(code, _ODD[0], out=slots[0])
+        np.add(slots[0], second, out=slots[1])
+        slots >>= _SHIFT
+        slots <<= np.uint64(4)
+        yield slots.view(np.int64)
 
 
 def counted(data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
     """Adds the half-bytes after each context to counts, one row of SLOTS times 16 per predictor."""
     halves = np.stack([data >> 4, data & 15])
     for row, slots in zip(counts, contexts(data, starts)):
-        row += np.bincount((slots + halves).ravel(), minlength=SLOTS * 16).astype(row.dtype)
+        # In order, so that counts are met one after another in memory.
+        found = np.sort((slots + halves).astype(np.int32), axis=None)
+        first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        row[found[first]] += np.diff(first, append=len(found)).astype(row.dtype)
 
 
 def guesses(counts: np.ndarray) -> np.ndarray:
@@ -116,15 +124,19 @@ def expectations(data: np.ndarray, starts: np.ndarray, packed: np.ndarray) -> np
     return seen.reshape(8, PREDICTORS, -1)
 
 
-def mixed(x: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The odds against the value that each bit has, and the weights moved to where they would have cost fewer bits."""
-    wrong = np.exp(-(weights[:, None] @ x))
+def odds_against(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mixed odds against the value that each bit has."""
+    return np.exp(-(weights[:, None] @ x))
+
+
+def moved(weights: np.ndarray, x: np.ndarray, wrong: np.ndarray) -> np.ndarray:
+    """The weights moved to where the bits would have cost less."""
     # Newton's step. A bit bends its cost by a quarter at most; every fourth byte stands for all.
     some = x[:, :, ::4]
     pull = x @ (wrong / (1 + wrong)).swapaxes(1, 2)
     weights = weights + np.linalg.solve(some @ some.swapaxes(1, 2) + STEADY, pull)[:, :, 0]
     # So that the exponential stays finite.
-    return wrong, np.clip(weights, -LARGEST / SCALE, LARGEST / SCALE)
+    return np.clip(weights, -LARGEST / SCALE, LARGEST / SCALE)
 
 
 def read(texts: pa.Array, packed: np.ndarray, first_weights: np.ndarray) -> Iterator[tuple[float, int]]:
@@ -135,8 +147,11 @@ def read(texts: pa.Array, packed: np.ndarray, first_weights: np.ndarray) -> Iter
         for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
             bits, weights = 0.0, first_weights / SCALE
             for low in range(a, b, BLOCK):
-                wrong, weights = mixed(seen[:, :, low:min(b, low + BLOCK)], weights)
+                x = seen[:, :, low:min(b, low + BLOCK)]
+                wrong = odds_against(x, weights)
                 bits += float(np.log(1 + wrong).sum(dtype=np.float64))
+                if low + BLOCK < b:
+                    weights = moved(weights, x, wrong)
             yield bits / LN2, b - a
 
 
@@ -146,7 +161,7 @@ def bit_tables(halves: list[DataFrame]) -> np.ndarray:
     def count(half: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((PREDICTORS, SLOTS * 16), np.int32)
         for batch in batches:
-            for _, data, offsets in text_chunks(batch["text"], 1 << 20):
+            for _, data, offsets in text_chunks(batch["text"], 1 << 18):
                 counted(*symbols(data, offsets), counts)
         for part, own in enumerate(counts.reshape(-1, PART)):
             if own.any():
@@ -184,11 +199,13 @@ def fitted_weights(halves: list[DataFrame], tables: np.ndarray) -> np.ndarray:
         packed, n = by_half_byte(table), 0
         weights, total = np.full((8, PREDICTORS), FIRST_WEIGHT / SCALE, np.float32), np.zeros((8, PREDICTORS))
         for batch in batches:
-            for _, data, offsets in text_chunks(batch["text"], FITTING_BYTES):
-                data, starts = symbols(data, offsets)
-                _, weights = mixed(expectations(data, starts, packed), weights)
-                total += weights * (SCALE * len(data))
-                n += len(data)
+            for _, data, offsets in text_chunks(batch["text"], 1 << 16):
+                seen = expectations(*symbols(data, offsets), packed)
+                for low in range(0, seen.shape[2], FITTING_BLOCK):
+                    x = seen[:, :, low:low + FITTING_BLOCK]
+                    weights = moved(weights, x, odds_against(x, weights))
+                    total += weights * (SCALE * x.shape[2])
+                    n += x.shape[2]
         yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.ravel().tolist()])], ["n", "weights"])
 
     first, second = (texts.mapInArrow(partial(run, table), "n long, weights array<double>")
