@@ -8,7 +8,8 @@ would have cost fewer bits. So a text's score depends on the learned texts and o
 
 Weights start from values fitted to all learned texts. As a table fits the texts it has counted too well,
 the learned texts are parted in two halves, and each half is read with the tables of the other. Texts are then
-scored with the counts of both.
+scored with the counts of both. Each task carries its weights from text to text, so the fitted values vary slightly
+with how the texts are dealt to tasks.
 
 **The words.** Every word, and the end of the text, is also scored by its count in the learned texts, plus
 one. Words that make up a millionth of all words or more, at most a million, are scored where the text is;
