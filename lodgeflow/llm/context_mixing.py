@@ -52,8 +52,9 @@ NODES = (np.arange(16)[:, None] | 16) >> np.arange(4, 0, -1)
 ONES = np.arange(16)[:, None] >> np.arange(3, -1, -1) & 1 == 1
 _ODD = np.random.default_rng(3).integers(1, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFT = np.uint64(65 - SLOTS.bit_length())
-_LETTER = np.ones(256, bool)
-_LETTER[:64] = False
+# What the first half of a byte adds to the code under which its second half is kept.
+_SECOND = ((np.arange(256, dtype=np.uint64) >> np.uint64(4)) * _ODD[1] + _ODD[2]) * _ODD[0]
+_FIRST_LETTER = 64
 
 
 def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,38 +63,45 @@ def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def contexts(data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """For each predictor where the tables keep what follows: one row for the first halves of the bytes, one for the second."""
+    """For each predictor where the tables keep the bytes: one row for their first halves, one for the second.
+
+    The array is written over for the next predictor.
+    """
     n = len(data)
-    at = np.arange(n) - np.repeat(starts[:-1], np.diff(starts))
-    past, codes = np.zeros(n, np.uint64), []
-    for back in range(1, max(ORDERS) + 1):
-        past[back:] |= np.where(at[back:] >= back, data[:max(n - back, 0)], 0).astype(np.uint64) << np.uint64(8 * back - 8)
-        if back in ORDERS:
-            codes.append(past + (np.uint64(back) << np.uint64(56)))
+    # The eight bytes before each byte as one number, the last of them lowest.
+    past = np.ndarray(n, ">u8", np.append(np.zeros(8, np.uint8), data), strides=(1,)).astype(np.uint64)
+    for back in range(max(ORDERS)):
+        at = starts[:-1] + back
+        past[at[at < starts[1:]]] &= np.uint64((1 << 8 * back) - 1)
     # The word so far: the sum of its letters' codes, each with its place in the word.
-    opens = np.append(True, ~_LETTER[data[:-1]]) | (at == 0)
-    begin = np.maximum.accumulate(np.where(opens, np.arange(n), 0))
+    opens = np.append(True, data[:-1] < _FIRST_LETTER)
+    opens[starts[:-1]] = True
+    words = np.flatnonzero(opens)
+    begin = np.repeat(words, np.diff(words, append=n))
     place = (np.arange(n) - begin).astype(np.uint64)
     sums = np.append(np.uint64(0), np.cumsum(mix(data + (place << np.uint64(8)) + np.uint64(1))))
-    codes.append(sums[:-1] - sums[begin])
-    second = ((data >> 4) * _ODD[1] + _ODD[2]) * _ODD[0]
-    for code in codes:
-        slots = np.empty((2, n), np.uint64)
-        np.multiply(code, _ODD[0], out=slots[0])
+
+    second, halves = _SECOND.take(data), np.stack([data >> 4, data & 15]).astype(np.uint64)
+    slots = np.empty((2, n), np.uint64)
+    for back in (*ORDERS, None):
+        if back:
+            np.bitwise_and(past, np.uint64((1 << 8 * back) - 1), out=slots[0])
+            slots[0] |= np.uint64(back << 56)
+        else:
+            np.subtract(sums[:-1], sums.take(begin), out=slots[0])
+        slots[0] *= _ODD[0]
         np.add(slots[0], second, out=slots[1])
         slots >>= _SHIFT
         slots <<= np.uint64(4)
+        slots |= halves
         yield slots.view(np.int64)
 
 
 def counted(data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
     """Adds the half-bytes after each context to counts, one row of SLOTS times 16 per predictor."""
-    halves = np.stack([data >> 4, data & 15])
+    one = counts.dtype.type(1)  # numpy adds a number of the same type many times faster
     for row, slots in zip(counts, contexts(data, starts)):
-        # In order, so that counts are met one after another in memory.
-        found = np.sort((slots + halves).astype(np.int32), axis=None)
-        first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
-        row[found[first]] += np.diff(first, append=len(found)).astype(row.dtype)
+        np.add.at(row, slots.ravel(), one)
 
 
 def guesses(counts: np.ndarray) -> np.ndarray:
@@ -116,24 +124,30 @@ def by_half_byte(tables: np.ndarray) -> np.ndarray:
     return packed
 
 
-def expectations(data: np.ndarray, starts: np.ndarray, packed: np.ndarray) -> np.ndarray:
-    """How strongly each predictor expects the value that each bit has: one row per bit of a byte and predictor."""
-    seen = np.empty((2, 4, PREDICTORS, len(data)), np.float32)
-    halves = np.stack([data >> 4, data & 15])
+def lookups(data: np.ndarray, starts: np.ndarray, packed: np.ndarray) -> np.ndarray:
+    """For either half of each byte what each predictor has packed for it."""
+    found = np.empty((2, PREDICTORS, len(data)), np.int32)
     for k, (table, slots) in enumerate(zip(packed, contexts(data, starts))):
-        seen[:, :, k] = table.take(slots + halves).view(np.int8).reshape(2, -1, 4).swapaxes(1, 2)
+        found[:, k] = table[slots]
+    return found
+
+
+def expectations(found: np.ndarray) -> np.ndarray:
+    """How strongly each predictor expects the value that each bit has: one row per bit of a byte and predictor."""
+    seen = np.empty((2, 4, *found.shape[1:]), np.float32)
+    seen[:] = np.ascontiguousarray(found).view(np.int8).reshape(*found.shape, 4).transpose(0, 3, 1, 2)
     return seen.reshape(8, PREDICTORS, -1)
 
 
 def odds_against(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The mixed odds against the value that each bit has."""
-    return np.exp(-(weights[:, None] @ x))
+    return np.exp(-weights[:, None] @ x)
 
 
 def moved(weights: np.ndarray, x: np.ndarray, wrong: np.ndarray) -> np.ndarray:
     """The weights moved to where the bits would have cost less."""
     # Newton's step. A bit bends its cost by a quarter at most; every fourth byte stands for all.
-    some = x[:, :, ::4]
+    some = np.ascontiguousarray(x[:, :, ::4])
     pull = x @ (wrong / (1 + wrong)).swapaxes(1, 2)
     weights = weights + np.linalg.solve(some @ some.swapaxes(1, 2) + STEADY, pull)[:, :, 0]
     # So that the exponential stays finite.
@@ -144,11 +158,11 @@ def read(texts: pa.Array, packed: np.ndarray, first_weights: np.ndarray) -> Iter
     """Per text its bits and the symbols they stand for."""
     for _, data, offsets in text_chunks(texts, 1 << 16):
         data, starts = symbols(data, offsets)
-        seen = expectations(data, starts, packed)
+        found = lookups(data, starts, packed)
         for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
             bits, weights = 0.0, first_weights / SCALE
             for low in range(a, b, BLOCK):
-                x = seen[:, :, low:min(b, low + BLOCK)]
+                x = expectations(found[:, :, low:min(b, low + BLOCK)])
                 wrong = odds_against(x, weights)
                 bits += float(np.log(1 + wrong).sum(dtype=np.float64))
                 if low + BLOCK < b:
@@ -162,7 +176,7 @@ def bit_tables(halves: list[DataFrame]) -> np.ndarray:
     def count(half: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((PREDICTORS, SLOTS * 16), np.int32)
         for batch in batches:
-            for _, data, offsets in text_chunks(batch["text"], 1 << 18):
+            for _, data, offsets in text_chunks(batch["text"], 1 << 16):
                 counted(*symbols(data, offsets), counts)
         for part, own in enumerate(counts.reshape(-1, PART)):
             if own.any():
@@ -201,9 +215,9 @@ def fitted_weights(halves: list[DataFrame], tables: np.ndarray) -> np.ndarray:
         weights, total = np.full((8, PREDICTORS), FIRST_WEIGHT / SCALE, np.float32), np.zeros((8, PREDICTORS))
         for batch in batches:
             for _, data, offsets in text_chunks(batch["text"], 1 << 16):
-                seen = expectations(*symbols(data, offsets), packed)
-                for low in range(0, seen.shape[2], FITTING_BLOCK):
-                    x = seen[:, :, low:low + FITTING_BLOCK]
+                found = lookups(*symbols(data, offsets), packed)
+                for low in range(0, found.shape[2], FITTING_BLOCK):
+                    x = expectations(found[:, :, low:low + FITTING_BLOCK])
                     weights = moved(weights, x, odds_against(x, weights))
                     total += weights * (SCALE * x.shape[2])
                     n += x.shape[2]

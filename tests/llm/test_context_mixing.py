@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.context_mixing import text_likelihoods
+from lodgeflow.llm.context_mixing import ORDERS, PREDICTORS, SLOTS, contexts, counted, symbols, text_likelihoods
 
 RNG = random.Random(2)
 SYLLABLES = ("ka", "lo", "mi", "ru", "té", "so", "ne")
@@ -70,3 +70,21 @@ def test_every_learned_text_is_counted(spark):
                                  "doc_id int, text string, known boolean")
     copies = [r.bits_per_byte for r in text_likelihoods(spark, docs, F.col("known")).collect() if not r.learned]
     assert len(copies) == 64 and max(copies) < 3
+
+
+def test_contexts_by_brute_force():
+    texts = [b"", b"a", b"Ab ab", b"", "té ab, ab.".encode(), b"ab ab ab"]
+    data, starts = symbols(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    places = [slots.T.tolist() for slots in contexts(data, starts)]
+    ends = [text + b"\xff" for text in texts]
+    for back, found in zip((*ORDERS, None), places, strict=True):
+        # Equal contexts within their own text, followed by equal bytes, share their places, and others don't.
+        if back:
+            seen = [(t[max(i - back, 0):i].rjust(back, b"\0"), t[i]) for t in ends for i in range(len(t))]
+        else:
+            seen = [(re.search(rb"(?:^|[\x00-\x3f])([^\x00-\x3f]*)$", t[:i]).group(1), t[i]) for t in ends for i in range(len(t))]
+        assert len(set(seen)) == len(set(zip(seen, map(tuple, found)))) == len(set(map(tuple, found)))
+    counts = np.zeros((PREDICTORS, SLOTS * 16), np.int32)
+    counted(data, starts, counts)
+    for row, found in zip(counts, places):
+        assert {i: row[i] for i in np.flatnonzero(row)} == Counter(place for pair in found for place in pair)
